@@ -50,8 +50,17 @@ def distinct_fannie_acquisition(acq: DataFrame) -> DataFrame:
     return acq.dropDuplicates(["loan_sequence_number"])
 
 
-def fannie_loan_terms(acq: DataFrame) -> DataFrame:
-    """Fannie acquisition terms in the shared layout, one row per loan.
+# Columns that the term expressions below produce (replacing raw columns of
+# the same name).
+FANNIE_TERM_NAMES = ("first_payment_date", "maturity_date", "vintage", "occupancy_status",
+                     "loan_purpose", "prepayment_penalty_flag", "postal_code", "mip", "dti",
+                     "number_of_units")
+FREDDIE_TERM_NAMES = ("credit_score", "mip", "dti", "postal_code", "first_payment_date",
+                      "maturity_date", "vintage")
+
+
+def fannie_term_columns() -> list[F.Column]:
+    """Fannie acquisition terms in the shared layout, as column expressions.
 
     Months become first-of-month dates; maturity is the first payment plus
     the term; vintage is the first payment's year; occupancy ``P`` becomes
@@ -62,8 +71,7 @@ def fannie_loan_terms(acq: DataFrame) -> DataFrame:
     fp = month_text_to_date("first_payment_date")
     occ = F.col("occupancy_status")
     purpose = F.col("loan_purpose")
-    return distinct_fannie_acquisition(acq).select(
-        "loan_sequence_number",
+    return [
         fp.alias("first_payment_date"),
         F.add_months(fp, F.col("original_loan_term")).alias("maturity_date"),
         F.year(fp).alias("vintage"),
@@ -75,18 +83,22 @@ def fannie_loan_terms(acq: DataFrame) -> DataFrame:
         round_half_away("mip").alias("mip"),
         round_half_away("dti").alias("dti"),
         F.col("number_of_units").cast("int").alias("number_of_units"),
-    )
+    ]
 
 
-def freddie_loan_terms(orig: DataFrame) -> DataFrame:
+def fannie_loan_terms(acq: DataFrame) -> DataFrame:
+    """Fannie acquisition terms in the shared layout, one row per loan."""
+    return distinct_fannie_acquisition(acq).select("loan_sequence_number", *fannie_term_columns())
+
+
+def freddie_term_columns() -> list[F.Column]:
     """Freddie origination text fields and months as typed columns.
 
     Score, MIP, DTI and postal code are digit text: blank becomes NULL and
     placeholder numbers such as 9999 stay; other text stops the job.
     """
     fp = yyyymm_to_date("first_payment_date")
-    return orig.select(
-        "loan_sequence_number",
+    return [
         digits_to_int("credit_score", "credit score").alias("credit_score"),
         digits_to_int("mip", "mortgage insurance percentage").alias("mip"),
         digits_to_int("dti", "debt-to-income ratio").alias("dti"),
@@ -94,7 +106,12 @@ def freddie_loan_terms(orig: DataFrame) -> DataFrame:
         fp.alias("first_payment_date"),
         yyyymm_to_date("maturity_date").alias("maturity_date"),
         F.year(fp).alias("vintage"),
-    )
+    ]
+
+
+def freddie_loan_terms(orig: DataFrame) -> DataFrame:
+    """Freddie origination terms as typed columns, one row per loan."""
+    return orig.select("loan_sequence_number", *freddie_term_columns())
 
 
 # Columns of the unified loan attribute layout, in order.

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.operators import conform, enrich, history, hpi
+from loanscope.operators import conform, enrich, geography, history, hpi, parties, survival
+from loanscope.plans import jobs, warehouse
 from loanscope.plans import loans as loan_plans
 from loanscope.plans import reports
-from loanscope.session import tune
+from loanscope.session import shared_dir, tune
+from loanscope.sources import quality, storage
 from loanscope.sources.raw import RawTables
 
 # Report windows, as the analysis has always used them.
@@ -108,18 +110,8 @@ def house_price_index_catalog(spark: SparkSession, root: str) -> DataFrame:
     return hpi.house_price_index_catalog(hpi.combined_quarterly_hpi(t.house_price_quarters))
 
 
-class _IndexTables:
-    """Combined quarterly series and the tables derived from them."""
-
-    def __init__(self, t: RawTables):
-        self.combined = hpi.combined_quarterly_hpi(t.house_price_quarters)
-        self.state_ids = hpi.state_index_ids(t.house_price_quarters)
-        self.monthly = hpi.monthly_house_price_index(self.combined)
-        self.catalog = hpi.house_price_index_catalog(self.combined)
-
-
-def _enriched_loans(t: RawTables, idx: _IndexTables | None = None) -> DataFrame:
-    idx = idx or _IndexTables(t)
+def _enriched_loans(t: RawTables, idx: jobs.IndexTables | None = None) -> DataFrame:
+    idx = idx or jobs.IndexTables(t.house_price_quarters)
     return enrich.enrich_loans(_loans(t), idx.catalog, idx.state_ids, idx.monthly, t.market_rates)
 
 
@@ -128,14 +120,14 @@ _KEY = ["agency_id", "loan_sequence_number"]
 
 def select_hpi_index(spark: SparkSession, root: str) -> DataFrame:
     t = _raw(spark, root)
-    idx = _IndexTables(t)
+    idx = jobs.IndexTables(t.house_price_quarters)
     return enrich.select_hpi_index(_loans(t), idx.catalog, idx.state_ids).select(
         *_KEY, "hpi_index_id")
 
 
 def hpi_at_origination(spark: SparkSession, root: str) -> DataFrame:
     t = _raw(spark, root)
-    idx = _IndexTables(t)
+    idx = jobs.IndexTables(t.house_price_quarters)
     chosen = enrich.select_hpi_index(_loans(t), idx.catalog, idx.state_ids)
     return enrich.hpi_at_origination(chosen, idx.monthly).select(
         *_KEY, "hpi_index_id", "hpi_at_origination")
@@ -175,7 +167,7 @@ def default_percent_by_vintage_month(spark: SparkSession, root: str) -> DataFram
 
 
 def _at_risk(t: RawTables, dates) -> DataFrame:
-    idx = _IndexTables(t)
+    idx = jobs.IndexTables(t.house_price_quarters)
     loans = _enriched_loans(t, idx).where(F.col("vintage").isin(*CRISIS_VINTAGES))
     weights = loan_plans.weighted_panel(loans, t.fannie_performance, t.freddie_performance, *dates)
     return reports.at_risk_loan_months(weights, idx.monthly, CRISIS_VINTAGES)
@@ -220,3 +212,211 @@ def defaults_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def defaults_by_msa(spark: SparkSession, root: str) -> DataFrame:
     return reports.defaults_by_msa(_loans(_raw(spark, root)), CRISIS_VINTAGES)
+
+
+# Parties, ids, HARP links, batches and raw-file checks
+
+def _registry(t: RawTables) -> DataFrame:
+    candidates = parties.candidate_party_names(t.fannie_performance, t.fannie_acquisition,
+                                               t.freddie_origination)
+    return parties.extend_registry(t.servicer_registry, candidates)
+
+
+def extend_servicer_registry(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return jobs.extend_servicer_registry(t, f"{storage.warehouse_dir(spark, root)}/servicer_registry")
+
+
+def resolve_loan_parties(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return parties.resolve_parties(t.fannie_acquisition, t.fannie_performance,
+                                   t.freddie_origination, _registry(t))
+
+
+def loan_ids(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return parties.loan_ids(t.fannie_acquisition, t.freddie_origination)
+
+
+def link_harp_loans(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return parties.link_harp(t.fannie_acquisition, t.freddie_origination, t.harp_mapping)
+
+
+def batch_catalog(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return quality.batch_catalog(t.fannie_acquisition, t.freddie_origination)
+
+
+def validate_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return quality.validate_raw_files(t.fannie_acquisition, t.freddie_origination,
+                                      t.fannie_performance, t.freddie_performance, t.harp_mapping)
+
+
+# Stored tables
+
+def fannie_zero_balance_table(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return warehouse.fannie_zero_balance_table(t.fannie_acquisition, t.fannie_performance)
+
+
+def freddie_zero_balance_table(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return warehouse.freddie_zero_balance_table(t.freddie_origination, t.freddie_performance)
+
+
+def fannie_loans_table(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return warehouse.fannie_loans_table(t.fannie_acquisition, t.fannie_performance, t.harp_mapping,
+                                        _registry(t), jobs.IndexTables(t.house_price_quarters),
+                                        t.market_rates)
+
+
+def freddie_loans_table(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return warehouse.freddie_loans_table(t.freddie_origination, t.freddie_performance,
+                                         _registry(t), jobs.IndexTables(t.house_price_quarters),
+                                         t.market_rates)
+
+
+def load_fannie_quarters(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return jobs.load_agency(t, storage.warehouse_dir(spark, root), conform.FANNIE)
+
+
+def load_freddie_quarters(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return jobs.load_agency(t, storage.warehouse_dir(spark, root), conform.FREDDIE)
+
+
+# Geography
+
+def msa_names(spark: SparkSession, root: str) -> DataFrame:
+    return geography.msa_names(_raw(spark, root).county_crosswalk)
+
+
+def msa_county_mapping(spark: SparkSession, root: str) -> DataFrame:
+    return geography.msa_county_mapping(_raw(spark, root).county_crosswalk)
+
+
+def county_default_rates(spark: SparkSession, root: str,
+                         states=geography.DEFAULT_MAP_STATES) -> DataFrame:
+    t = _raw(spark, root)
+    by_msa = reports.defaults_by_msa(_loans(t), CRISIS_VINTAGES)
+    return geography.county_default_rates(by_msa, t.county_crosswalk, states)
+
+
+# Hazard model
+
+def _features(t: RawTables) -> DataFrame:
+    return survival.hazard_features(reports.loan_level_default_rates(_at_risk(t, HAZARD_DATES)))
+
+
+def hazard_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(_raw(spark, root))
+
+
+def sample_loan_months(spark: SparkSession, root: str, fraction: float = 0.2,
+                       seed: int = 0) -> DataFrame:
+    return survival.sample_loan_months(_features(_raw(spark, root)), fraction, seed)
+
+
+def _stored_features(t: RawTables) -> DataFrame:
+    """The features checkpointed once, for queries that scan them several times."""
+    shared_dir(t.spark)
+    return _features(t).checkpoint(eager=True)
+
+
+def _fit(t: RawTables, ties: str = "efron"):
+    features = _stored_features(t)
+    return features, survival.cox_fit(features, ties=ties)
+
+
+def cox_hazard_fit(spark: SparkSession, root: str) -> DataFrame:
+    return _fit(_raw(spark, root))[1].coefficients(spark)
+
+
+def cox_hazard_fit_breslow(spark: SparkSession, root: str) -> DataFrame:
+    return _fit(_raw(spark, root), ties="breslow")[1].coefficients(spark)
+
+
+def cox_model_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _fit(_raw(spark, root))[1].summary(spark)
+
+
+def cox_concordance(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _fit(_raw(spark, root))
+    return survival.concordance(model, features)
+
+
+def cox_relative_risk(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _fit(_raw(spark, root))
+    return survival.relative_risk(model, features)
+
+
+def covariate_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return survival.covariate_ranges(_features(_raw(spark, root)))
+
+
+def covariate_ranges_approx(spark: SparkSession, root: str) -> DataFrame:
+    return survival.covariate_ranges_approx(_features(_raw(spark, root)))
+
+
+def hazard_curves(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _fit(_raw(spark, root))
+    return survival.hazard_curves(model, survival.covariate_ranges(features))
+
+
+def fit_default_hazard_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    out = f"{storage.warehouse_dir(spark, root)}/hazard_model"
+    return jobs.fit_default_hazard_model(_features(t), out).coefficients(spark)
+
+
+# Whole jobs
+
+def refresh_analysis_tables(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    loans = _loans(t)
+    tables = {
+        "default_rates_by_vintage": reports.default_rates_by_vintage(loans),
+        "monthly_default_rates_by_bucket": _bucket_base(t),
+        "loan_level_default_rates": reports.loan_level_default_rates(_at_risk(t, HAZARD_DATES)),
+        "bucketed_default_rates": reports.bucketed_default_rates(_at_risk(t, BUCKETED_DATES)),
+        "defaults_by_seller": reports.defaults_by_seller(loans, CRISIS_VINTAGES),
+        "defaults_by_state": reports.defaults_by_state(loans, CRISIS_VINTAGES),
+        "defaults_by_msa": reports.defaults_by_msa(loans, CRISIS_VINTAGES),
+        "msa_names": geography.msa_names(t.county_crosswalk),
+        "msa_county_mapping": geography.msa_county_mapping(t.county_crosswalk),
+    }
+    return jobs.refresh_analysis_tables(tables, f"{storage.warehouse_dir(spark, root)}/analysis")
+
+
+def build_house_price_index_files(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return jobs.build_house_price_index_files(
+        t.house_price_quarters, f"{storage.warehouse_dir(spark, root)}/house_price_index")
+
+
+def default_risk_report(spark: SparkSession, root: str, min_balance: float = 1e10,
+                        map_states=geography.DEFAULT_MAP_STATES) -> DataFrame:
+    t = _raw(spark, root)
+    loans = _loans(t)
+    by_msa = reports.defaults_by_msa(loans, CRISIS_VINTAGES)
+    bucketed = reports.bucketed_default_rates(_at_risk(t, BUCKETED_DATES))
+    features = _features(t)
+    sample = survival.sample_loan_months(features)
+    model = survival.cox_fit(sample)
+    sections = {
+        "vintage_report": reports.vintage_report(reports.default_rates_by_vintage(loans)),
+        "state_map": geography.state_map_records(reports.defaults_by_state(loans, CRISIS_VINTAGES)),
+        "county_map": geography.county_map_records(
+            geography.county_default_rates(by_msa, t.county_crosswalk, map_states)),
+        "default_rate_by_fico": reports.default_rate_by_fico(bucketed, min_balance),
+        "default_rate_by_current_ltv": reports.default_rate_by_current_ltv(bucketed, min_balance),
+        "default_rate_by_month": reports.default_rate_by_month(_bucket_base(t)),
+        "model_summary": model.summary(spark),
+        "hazard_curves": survival.hazard_curves(model, survival.covariate_ranges(sample)),
+    }
+    return jobs.default_risk_report(sections, f"{storage.warehouse_dir(spark, root)}/report")
