@@ -18,6 +18,7 @@ from loanscope.plans import reports
 from loanscope.session import shared_dir, tune
 from loanscope.sources import quality, storage
 from loanscope.sources.raw import RawTables
+from loanscope.streaming import tables as streams
 
 # Report windows, as the analysis has always used them.
 BUCKET_REPORT_DATES = ("2006-01-01", "2013-12-01")
@@ -420,3 +421,25 @@ def default_risk_report(spark: SparkSession, root: str, min_balance: float = 1e1
         "hazard_curves": survival.hazard_curves(model, survival.covariate_ranges(sample)),
     }
     return jobs.default_risk_report(sections, f"{storage.warehouse_dir(spark, root)}/report")
+
+
+# Streams
+
+def _stream_dir(spark: SparkSession, root: str, name: str) -> str:
+    return f"{storage.warehouse_dir(spark, root)}/streams/{name}"
+
+
+def stream_first_serious_delinquency(spark: SparkSession, root: str) -> DataFrame:
+    _raw(spark, root)
+    out = _stream_dir(spark, root, "first_serious_delinquency")
+    streams.run_serious_delinquency_stream(spark, f"{root}/fannie_performance.parquet",
+                                           f"{root}/freddie_performance.parquet", out)
+    return streams.read_serious_delinquency(spark, out)
+
+
+def stream_loan_month_panel(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    out = _stream_dir(spark, root, "loan_month_panel")
+    streams.run_panel_stream(spark, _loans(t), f"{root}/fannie_performance.parquet",
+                             f"{root}/freddie_performance.parquet", out)
+    return streams.read_panel(spark, out)
