@@ -406,9 +406,7 @@ def default_risk_report(spark: SparkSession, root: str, min_balance: float = 1e1
     loans = _loans(t)
     by_msa = reports.defaults_by_msa(loans, CRISIS_VINTAGES)
     bucketed = reports.bucketed_default_rates(_at_risk(t, BUCKETED_DATES))
-    features = _features(t)
-    sample = survival.sample_loan_months(features)
-    model = survival.cox_fit(sample)
+    sample = survival.sample_loan_months(_stored_features(t))
     sections = {
         "vintage_report": reports.vintage_report(reports.default_rates_by_vintage(loans)),
         "state_map": geography.state_map_records(reports.defaults_by_state(loans, CRISIS_VINTAGES)),
@@ -417,9 +415,15 @@ def default_risk_report(spark: SparkSession, root: str, min_balance: float = 1e1
         "default_rate_by_fico": reports.default_rate_by_fico(bucketed, min_balance),
         "default_rate_by_current_ltv": reports.default_rate_by_current_ltv(bucketed, min_balance),
         "default_rate_by_month": reports.default_rate_by_month(_bucket_base(t)),
-        "model_summary": model.summary(spark),
-        "hazard_curves": survival.hazard_curves(model, survival.covariate_ranges(sample)),
     }
+    try:
+        model = survival.cox_fit(sample)
+        sections["model_summary"] = model.summary(spark)
+        sections["hazard_curves"] = survival.hazard_curves(model, survival.covariate_ranges(sample))
+    except survival.CoxFitError as exc:
+        # The report still carries every other section; the model's failure is
+        # itself reported (for example a sample with too few defaults).
+        sections["model_error"] = spark.createDataFrame([(str(exc),)], "message string")
     return jobs.default_risk_report(sections, f"{storage.warehouse_dir(spark, root)}/report")
 
 
