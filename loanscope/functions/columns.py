@@ -111,5 +111,24 @@ def register_sql_functions(spark) -> None:
     spark.sql(CPR_SQL)
 
 
+_INT_OFFSET = 1 << 31
+
+
+def pack_date_int(date: Column | str, value: Column | str) -> Column:
+    """(date, int) packed into one order-preserving long.
+
+    Comparing packed values compares dates first, then values, so ``max``
+    of the packed column gives the latest date's largest value. A fixed-width
+    long keeps the aggregation hash-based instead of sort-based.
+    """
+    return (F.unix_date(col(date)).cast("long") * F.lit(1 << 32)
+            + (col(value).cast("long") + F.lit(_INT_OFFSET)))
+
+
+def unpack_int(packed: Column | str) -> Column:
+    """The int value of a ``pack_date_int`` result."""
+    return (F.pmod(col(packed), F.lit(1 << 32)) - F.lit(_INT_OFFSET)).cast("int")
+
+
 def shift_months(c: Column | str, months: int) -> Column:
     return F.add_months(col(c), months)

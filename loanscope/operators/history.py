@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.functions.columns import (
-    FANNIE, FREDDIE, blank_to_null, code_to_int, month_text_to_date,
+    FANNIE, FREDDIE, blank_to_null, code_to_int, month_text_to_date, pack_date_int, unpack_int,
     yyyymm_to_date,
 )
 
@@ -52,43 +52,47 @@ def _first_event(date: Column, code: Column, zb_date: Column, coded: Column) ->
 
 
 def fannie_history(perf: DataFrame) -> DataFrame:
-    """One row per Fannie loan number with a summary of its monthly rows.
+    """One row per Fannie loan number: default month and latest metro code.
 
     * ``first_serious_dq_date`` earliest month 2-6 months behind
     * ``msa`` metro code of the latest month reporting a non-zero one
       (largest code if that month reports several)
-    * ``original_servicer`` servicer of the earliest month naming one
-      (smallest name by byte order within that month)
-    * ``first_zero_balance`` the earliest coded month as a struct of
-      date, code and zero-balance date
 
-    Every raw row counts, repeats, restatements and orphans included.
+    Both are fixed-width aggregates (the metro pick packs month and code
+    into one long), so the summary is a hash aggregation with map-side
+    partial results. Every raw row counts, repeats, restatements and orphans
+    included.
     """
-    period = F.col("reporting_period")
     msa = F.col("msa")
-    servicer = F.col("servicer_name")
-    code = code_to_int("zero_balance_code")
+    packed = F.max(F.when(msa.isNotNull() & (msa != 0), pack_date_int("reporting_period", msa)))
     return perf.groupBy(LOAN).agg(
-        F.min(F.when(fannie_is_serious(), period)).alias("first_serious_dq_date"),
-        F.max(F.when(msa.isNotNull() & (msa != 0), F.struct(period.alias("p"), msa.alias("v"))))
-        .getField("v").alias("msa"),
-        F.min(F.when(servicer.isNotNull() & (servicer != ""),
-                     F.struct(period.alias("p"), servicer.alias("v"))))
-        .getField("v").alias("original_servicer"),
-        _first_event(period, code, month_text_to_date("zero_balance_date"),
-                     F.col("zero_balance_code").isNotNull()).alias("first_zero_balance"),
-    )
+        F.min(F.when(fannie_is_serious(), F.col("reporting_period"))).alias("first_serious_dq_date"),
+        unpack_int(packed).alias("msa"))
+
+
+def fannie_first_zero_balance(perf: DataFrame) -> DataFrame:
+    """Earliest coded month per Fannie loan, as a struct of date, code and date.
+
+    Only coded rows (a small share) enter the struct aggregation.
+    """
+    coded = perf.where(F.col("zero_balance_code").isNotNull())
+    return coded.groupBy(LOAN).agg(_first_event(
+        F.col("reporting_period"), code_to_int("zero_balance_code"),
+        month_text_to_date("zero_balance_date"), F.lit(True)).alias("first_zero_balance"))
+
+
+def freddie_first_zero_balance(perf: DataFrame) -> DataFrame:
+    """Earliest coded month per Freddie loan (blank codes count as coded)."""
+    coded = perf.where(F.col("zero_balance_code").isNotNull())
+    return coded.groupBy(LOAN).agg(_first_event(
+        freddie_period(), code_to_int("zero_balance_code"),
+        yyyymm_to_date("zero_balance_effective_date"), F.lit(True)).alias("first_zero_balance"))
 
 
 def freddie_history(perf: DataFrame) -> DataFrame:
-    """One row per Freddie loan number: default month and first coded month."""
-    period = freddie_period()
-    code = code_to_int("zero_balance_code")
+    """One row per Freddie loan number with its default month (hash aggregation)."""
     return perf.groupBy(LOAN).agg(
-        F.min(F.when(freddie_is_serious(), period)).alias("first_serious_dq_date"),
-        _first_event(period, code, yyyymm_to_date("zero_balance_effective_date"),
-                     F.col("zero_balance_code").isNotNull()).alias("first_zero_balance"),
-    )
+        F.min(F.when(freddie_is_serious(), freddie_period())).alias("first_serious_dq_date"))
 
 
 def first_serious_delinquency(fannie_perf: DataFrame, freddie_perf: DataFrame) -> DataFrame:
@@ -108,14 +112,24 @@ def first_serious_delinquency(fannie_perf: DataFrame, freddie_perf: DataFrame) -
 
 def latest_msa(fannie_perf: DataFrame) -> DataFrame:
     """Most recent non-null, non-zero metro code per Fannie loan."""
-    return (fannie_history(fannie_perf).where(F.col("msa").isNotNull())
-            .select(LOAN, "msa"))
+    msa = F.col("msa")
+    rows = fannie_perf.where(msa.isNotNull() & (msa != 0))
+    return rows.groupBy(LOAN).agg(
+        unpack_int(F.max(pack_date_int("reporting_period", msa))).alias("msa"))
 
 
 def original_servicer(fannie_perf: DataFrame) -> DataFrame:
-    """Servicer named in each Fannie loan's earliest month that names one."""
-    return (fannie_history(fannie_perf).where(F.col("original_servicer").isNotNull())
-            .select(LOAN, F.col("original_servicer").alias("servicer_name")))
+    """Servicer named in each Fannie loan's earliest month that names one.
+
+    Within that month the smallest name by byte order wins. Only the three
+    columns involved are read.
+    """
+    servicer = F.col("servicer_name")
+    named = fannie_perf.where(servicer.isNotNull() & (servicer != "")).select(
+        LOAN, "reporting_period", "servicer_name")
+    return named.groupBy(LOAN).agg(
+        F.min(F.struct("reporting_period", "servicer_name")).getField("servicer_name")
+        .alias("servicer_name"))
 
 
 def zero_balance_events(fannie_perf: DataFrame, freddie_perf: DataFrame) -> DataFrame:
@@ -150,20 +164,22 @@ def outcome_columns() -> list[Column]:
 
 
 def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
-                           upb: str = "current_upb") -> DataFrame:
+                           upb: str = "current_upb", row_columns=None) -> DataFrame:
     """Reduce repeated and restated rows to one per loan and month, with lags.
 
     Identical rows count once; otherwise the row with the highest status
     (unknown lowest), then the larger balance is kept, and a hash of the
     whole row breaks any remaining tie so the choice never depends on
-    arrival order. Adds ``previous_upb`` and ``previous_dq_status``: the
+    arrival order (``row_columns`` names the monthly row's own columns when
+    ``df`` also carries loan attributes, so unused attributes can still be
+    pruned). Adds ``previous_upb`` and ``previous_dq_status``: the
     kept values of the same loan exactly one month earlier, NULL when that
     month is absent (no forward filling across gaps).
 
     Both windows share one partitioning by loan and one sort, so the panel
     costs a single shuffle of the monthly rows.
     """
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    tie = F.xxhash64(*[F.col(c) for c in (row_columns or df.columns)])
     order = [F.col("date").asc(), F.col(status).desc_nulls_last(),
              F.col(upb).desc_nulls_last(), tie.desc()]
     w_rows = Window.partitionBy(LOAN).orderBy(*order)

@@ -19,8 +19,9 @@ from loanscope.operators.conform import (
     freddie_loan_core,
 )
 from loanscope.operators.history import (
-    LOAN, PANEL_COLUMNS, fannie_history, fannie_monthly_rows, freddie_history,
-    freddie_monthly_rows, keep_one_row_per_month, outcome_columns,
+    LOAN, PANEL_COLUMNS, fannie_first_zero_balance, fannie_history, fannie_monthly_rows,
+    freddie_first_zero_balance, freddie_history, freddie_monthly_rows, keep_one_row_per_month,
+    outcome_columns,
 )
 
 
@@ -58,10 +59,11 @@ def loan_outcomes(fannie_acq: DataFrame, fannie_perf: DataFrame,
     """Every loan with its first zero-balance code and date and its default month."""
     fannie = (distinct_fannie_acquisition(fannie_acq).select(LOAN)
               .join(fannie_history(fannie_perf), LOAN, "left")
-              .select(F.lit(FANNIE).alias("agency_id"), LOAN,
-                      *outcome_columns()))
+              .join(fannie_first_zero_balance(fannie_perf), LOAN, "left")
+              .select(F.lit(FANNIE).alias("agency_id"), LOAN, *outcome_columns()))
     freddie = (freddie_orig.select(LOAN)
                .join(freddie_history(freddie_perf), LOAN, "left")
+               .join(freddie_first_zero_balance(freddie_perf), LOAN, "left")
                .select(F.lit(FREDDIE).alias("agency_id"), LOAN, *outcome_columns()))
     return fannie.unionByName(freddie)
 
@@ -140,7 +142,7 @@ def weighted_panel(attributes: DataFrame, fannie_perf: DataFrame, freddie_perf:
         loans = attributes.where(F.col("agency_id") == agency)
         rows = _date_window(rows_of(perf), start, end).select(
             LOAN, "date", "current_upb", "dq_status", "loan_age")
-        panel = keep_one_row_per_month(rows.join(loans, LOAN, "inner"))
+        panel = keep_one_row_per_month(rows.join(loans, LOAN, "inner"), row_columns=rows.columns)
         panel = _in_range(panel, start, end)
         filled = F.coalesce("current_upb", "original_upb")
         out.append(panel.select(

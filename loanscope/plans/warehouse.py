@@ -16,7 +16,10 @@ from loanscope.functions.columns import (
     FANNIE, FREDDIE, code_to_int, month_text_to_date, yyyymm_to_date,
 )
 from loanscope.operators import conform, enrich, parties
-from loanscope.operators.history import LOAN, fannie_history, freddie_history
+from loanscope.operators.history import (
+    LOAN, fannie_first_zero_balance, fannie_history, freddie_first_zero_balance, freddie_history,
+    original_servicer,
+)
 
 LOANS_COLUMNS = [
     "loan_id", "agency_id", "credit_score", "first_payment_date", "first_time_homebuyer_flag",
@@ -113,10 +116,11 @@ def fannie_loans_table(acq: DataFrame, perf: DataFrame, mapping: DataFrame,
     terms = conform.fannie_term_columns()
     loans = conform.distinct_fannie_acquisition(acq)
     loans = loans.select(*[c for c in loans.columns if c not in conform.FANNIE_TERM_NAMES], *terms)
-    hist = fannie_history(perf)
     harp = (mapping.groupBy(F.col("post_harp_loan_sequence_number").alias("_new"))
             .agg(F.min("pre_harp_loan_sequence_number").alias("_old")))
-    base = (loans.join(hist, LOAN, "left")
+    base = (loans.join(fannie_history(perf), LOAN, "left")
+            .join(original_servicer(perf), LOAN, "left")
+            .join(fannie_first_zero_balance(perf), LOAN, "left")
             .join(harp, (F.col(LOAN) == F.col("_new")) & conform.is_harp_file("source_file"), "left"))
     base = base.select(F.lit(FANNIE).alias("agency_id"), "*",
                        conform.batch_of().alias("batch"))
@@ -129,7 +133,7 @@ def fannie_loans_table(acq: DataFrame, perf: DataFrame, mapping: DataFrame,
         "prepayment_penalty_flag", "product_type", "property_state", "property_type",
         "postal_code", LOAN, "loan_purpose", "original_loan_term", "number_of_borrowers",
         F.when(F.col("seller_name") != "", F.col("seller_name")).alias("seller_name"),
-        F.col("original_servicer").alias("servicer_name"),
+        "servicer_name",
         F.lit(None).cast("string").alias("super_conforming_flag"),
         F.col("_old").alias("pre_harp_loan_sequence_number"), "vintage",
         F.col("first_zero_balance.code").alias("final_zero_balance_code"),
@@ -149,7 +153,8 @@ def freddie_loans_table(orig: DataFrame, perf: DataFrame, registry: DataFrame,
     """
     terms = conform.freddie_term_columns()
     typed = orig.select(*[c for c in orig.columns if c not in conform.FREDDIE_TERM_NAMES], *terms)
-    base = typed.join(freddie_history(perf), LOAN, "left")
+    base = (typed.join(freddie_history(perf), LOAN, "left")
+            .join(freddie_first_zero_balance(perf), LOAN, "left"))
     shaped = base.select(
         F.lit(FREDDIE).alias("agency_id"), "credit_score", "first_payment_date",
         "first_time_homebuyer_flag", "maturity_date", "msa", "mip", "number_of_units",
