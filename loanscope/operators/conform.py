@@ -19,8 +19,8 @@ from loanscope.functions.columns import (
 
 # Batch of a raw file: the quarter in its path ('2006Q1' folders for Fannie,
 # 'Q12006' names for Freddie) or 'HARP' for an agency's HARP file.
-_YEAR_QUARTER = r"(?:^|[^0-9])((?:19|20)[0-9]{2})Q([1-4])(?:[^0-9]|$)"
-_QUARTER_YEAR = r"Q([1-4])((?:19|20)[0-9]{2})(?:[^0-9]|$)"
+_YEAR_QUARTER = r"(?:19|20)[0-9]{2}Q[1-4]"
+_QUARTER_YEAR = r"Q[1-4](?:19|20)[0-9]{2}"
 
 
 def is_harp_file(source_file) -> F.Column:
@@ -31,13 +31,12 @@ def is_harp_file(source_file) -> F.Column:
 def batch_of(source_file: str = "source_file") -> F.Column:
     """Batch name ``YYYYQn`` from a raw file path, or ``HARP``."""
     path = F.col(source_file)
-    year_first = F.regexp_extract(path, _YEAR_QUARTER, 1)
-    quarter_first = F.regexp_extract(path, _QUARTER_YEAR, 2)
+    year_first = F.regexp_extract(path, _YEAR_QUARTER, 0)
+    quarter_first = F.regexp_extract(path, _QUARTER_YEAR, 0)
     return (F.when(is_harp_file(path), F.lit("HARP"))
-            .when(year_first != "", F.concat(year_first, F.lit("Q"),
-                                             F.regexp_extract(path, _YEAR_QUARTER, 2)))
-            .when(quarter_first != "", F.concat(quarter_first, F.lit("Q"),
-                                                F.regexp_extract(path, _QUARTER_YEAR, 1))))
+            .when(year_first != "", year_first)
+            .when(quarter_first != "", F.concat(F.substring(quarter_first, 3, 4), F.lit("Q"),
+                                                F.substring(quarter_first, 2, 1))))
 
 
 def distinct_fannie_acquisition(acq: DataFrame) -> DataFrame:

@@ -139,20 +139,68 @@ def _pair_index(k: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(k) for j in range(i, k)]
 
 
+def _sum_names(k: int) -> list[str]:
+    names = ["r0", "d0", "d"]
+    names += [f"r1_{i}" for i in range(k)] + [f"d1_{i}" for i in range(k)]
+    names += [f"s_{i}" for i in range(k)]
+    names += [f"r2_{i}_{j}" for i, j in _pair_index(k)]
+    names += [f"d2_{i}_{j}" for i, j in _pair_index(k)]
+    return names
+
+
+def _partial_sums(beta: np.ndarray, k: int, age: str):
+    """Per-partition function: per-age sums of one Arrow batch stream.
+
+    Runs inside each task with NumPy: one vectorized pass computes
+    w = exp(b'z) and the products for every row, and ``bincount`` sums them
+    per age. Only (age, sums) rows leave the task.
+    """
+    import pandas as pd
+
+    names = _sum_names(k)
+    pairs = _pair_index(k)
+    b = np.asarray(beta, dtype=float)
+
+    def run(batches):
+        totals: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            ages = pdf[age].to_numpy()
+            e = pdf["_e"].to_numpy(dtype=float)
+            z = pdf[[f"_z{i}" for i in range(k)]].to_numpy(dtype=float)
+            w = np.exp(z @ b)
+            ew = e * w
+            cols = [w, ew, e]
+            cols += [w * z[:, i] for i in range(k)] + [ew * z[:, i] for i in range(k)]
+            cols += [e * z[:, i] for i in range(k)]
+            cols += [w * z[:, i] * z[:, j] for i, j in pairs]
+            cols += [ew * z[:, i] * z[:, j] for i, j in pairs]
+            uniq, inv = np.unique(ages, return_inverse=True)
+            sums = np.stack([np.bincount(inv, weights=c, minlength=len(uniq)) for c in cols], axis=1)
+            for a, row in zip(uniq.tolist(), sums):
+                totals[a] = totals[a] + row if a in totals else row
+        if totals:
+            keys = sorted(totals)
+            out = pd.DataFrame(np.stack([totals[a] for a in keys]), columns=names)
+            out.insert(0, "age", np.asarray(keys, dtype="int64"))
+            yield out
+
+    return run
+
+
 def _age_sums(data: DataFrame, beta: np.ndarray, k: int, age: str) -> list:
-    """One job: per-age sums of w, w z, w z z' over all rows and over events."""
-    z = [F.col(f"_z{i}") for i in range(k)]
-    eta = sum((F.lit(float(b)) * zi for b, zi in zip(beta, z)), F.lit(0.0))
-    w = F.exp(eta)
-    e = F.col("_e")
-    ew = e * w
-    aggs = [F.sum(w).alias("r0"), F.sum(ew).alias("d0"), F.sum(e).alias("d")]
-    aggs += [F.sum(w * z[i]).alias(f"r1_{i}") for i in range(k)]
-    aggs += [F.sum(ew * z[i]).alias(f"d1_{i}") for i in range(k)]
-    aggs += [F.sum(e * z[i]).alias(f"s_{i}") for i in range(k)]
-    aggs += [F.sum(w * z[i] * z[j]).alias(f"r2_{i}_{j}") for i, j in _pair_index(k)]
-    aggs += [F.sum(ew * z[i] * z[j]).alias(f"d2_{i}_{j}") for i, j in _pair_index(k)]
-    return data.groupBy(age).agg(*aggs).where(F.col("d") > 0).collect()
+    """One job: per-age sums of w, w z, w z z' over all rows and over events.
+
+    Each task reduces its rows to one row per age with NumPy; Spark then
+    adds those partial rows per age (a few rows per task), so the driver
+    receives one row per age with at least one default.
+    """
+    names = _sum_names(k)
+    schema = "age bigint, " + ", ".join(f"{n} double" for n in names)
+    partial = data.mapInPandas(_partial_sums(beta, k, age), schema)
+    return (partial.groupBy("age").agg(*[F.sum(n).alias(n) for n in names])
+            .where(F.col("d") > 0).collect())
 
 
 def _evaluate(rows: list, beta: np.ndarray, k: int, ties: str):

@@ -22,19 +22,43 @@ from loanscope.operators.history import (
 from loanscope.plans import warehouse
 from loanscope.sources import quality, storage
 from loanscope.sources.raw import RawTables
+from loanscope.session import shared_dir
 from loanscope.sources.schemas import SERVICER_REGISTRY
 
 FACT_TABLES = ("loans", "monthly_observations", "zero_balance_monthly_observations")
 
 
 class IndexTables:
-    """Combined quarterly series and the tables derived from them."""
+    """Combined quarterly series and the lookups derived from them.
+
+    The lookups are small and fixed in size (they grow with the number of
+    index series, not with loans), and a job joins them several times, so
+    each is computed once and checkpointed to the shared folder on first
+    use.
+    """
 
     def __init__(self, quarters: DataFrame):
+        self.quarters = quarters
         self.combined = hpi.combined_quarterly_hpi(quarters)
-        self.state_ids = hpi.state_index_ids(quarters)
-        self.monthly = hpi.monthly_house_price_index(self.combined)
-        self.catalog = hpi.house_price_index_catalog(self.combined)
+        self._stored: dict[str, DataFrame] = {}
+
+    def _store(self, name: str, build) -> DataFrame:
+        if name not in self._stored:
+            shared_dir(self.quarters.sparkSession)
+            self._stored[name] = build().checkpoint(eager=True)
+        return self._stored[name]
+
+    @property
+    def state_ids(self) -> DataFrame:
+        return self._store("state_ids", lambda: hpi.state_index_ids(self.quarters))
+
+    @property
+    def monthly(self) -> DataFrame:
+        return self._store("monthly", lambda: hpi.monthly_house_price_index(self.combined))
+
+    @property
+    def catalog(self) -> DataFrame:
+        return self._store("catalog", lambda: hpi.house_price_index_catalog(self.combined))
 
 
 # Party registry

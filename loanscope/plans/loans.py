@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanscope.functions.columns import FANNIE, FREDDIE
+from loanscope.session import materialize
 from loanscope.operators.conform import (
     LOAN_ATTRIBUTE_COLUMNS, distinct_fannie_acquisition, fannie_loan_core,
     freddie_loan_core,
@@ -134,8 +135,10 @@ def weighted_panel(attributes: DataFrame, fannie_perf: DataFrame, freddie_perf:
     balance; ``previous_weight`` the previous month's balance, else the
     original balance, so first months and months after a gap or a NULL
     balance weigh the original balance. ``start``/``end`` restrict the
-    dates, filtering the monthly rows before the shuffle.
+    dates, filtering the monthly rows before the shuffle. The loan table is
+    checkpointed first, so the monthly join reads a stored per-loan table.
     """
+    attributes = materialize(attributes)
     out = []
     for agency, perf, rows_of in ((FANNIE, fannie_perf, fannie_monthly_rows),
                                   (FREDDIE, freddie_perf, freddie_monthly_rows)):

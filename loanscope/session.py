@@ -102,15 +102,31 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
+_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap for
-    lookup tables. A larger side is returned unhinted and joined by shuffle.
+    lookup tables, and its answer is remembered per query plan. A larger
+    side is returned unhinted and joined by shuffle.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder and continue from the stored copy.
+
+    Used for per-loan tables that feed the large monthly joins: the stored
+    copy cuts the lineage (a lost executor recomputes from it, not from the
+    raw files) and gives adaptive execution its exact size.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def env_flag(name: str) -> bool:
