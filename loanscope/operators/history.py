@@ -168,7 +168,8 @@ def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
     """Reduce repeated and restated rows to one per loan and month, with lags.
 
     Identical rows count once; otherwise the row with the highest status
-    (unknown lowest), then the larger balance is kept, and a hash of the
+    (unknown lowest), then the larger balance, then the larger known loan
+    age is kept, and a hash of the
     whole row breaks any remaining tie so the choice never depends on
     arrival order (``row_columns`` names the monthly row's own columns when
     ``df`` also carries loan attributes, so unused attributes can still be
@@ -181,7 +182,10 @@ def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
     """
     tie = F.xxhash64(*[F.col(c) for c in (row_columns or df.columns)])
     order = [F.col("date").asc(), F.col(status).desc_nulls_last(),
-             F.col(upb).desc_nulls_last(), tie.desc()]
+             F.col(upb).desc_nulls_last()]
+    if "loan_age" in df.columns:
+        order.append(F.col("loan_age").desc_nulls_last())
+    order.append(tie.desc())
     w_rows = Window.partitionBy(LOAN).orderBy(*order)
     kept = (df.withColumn("_earlier", F.lag("date").over(w_rows))
             .where(F.col("_earlier").isNull() | (F.col("_earlier") != F.col("date")))
