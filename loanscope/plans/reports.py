@@ -110,13 +110,13 @@ def default_percent_by_vintage_month(by_bucket: DataFrame) -> DataFrame:
             .withColumn("annual_percent", cpr("monthly_rate")))
 
 
-def _loans_2005_2007(loans: DataFrame, vintages) -> DataFrame:
+def _of_vintages(loans: DataFrame, vintages) -> DataFrame:
     return loans.where(F.col("vintage").isin(*vintages))
 
 
 def defaults_by_seller(loans: DataFrame, vintages=(2005, 2006, 2007)) -> DataFrame:
     """Per seller name (byte for byte): loans, balances, weighted score and LTV."""
-    return (_loans_2005_2007(loans, vintages).where(F.col("seller_name").isNotNull())
+    return (_of_vintages(loans, vintages).where(F.col("seller_name").isNotNull())
             .groupBy("seller_name").agg(
                 F.count(F.lit(1)).alias("loan_count"),
                 F.sum("original_upb").cast(DECIMAL_SUM).alias("original_balance"),
@@ -149,12 +149,12 @@ def _cumulative(df: DataFrame, key: str) -> DataFrame:
 
 def defaults_by_state(loans: DataFrame, vintages=(2005, 2006, 2007)) -> DataFrame:
     """Per property state: loans, balance and cumulative default rate."""
-    return _cumulative(_loans_2005_2007(loans, vintages), "property_state")
+    return _cumulative(_of_vintages(loans, vintages), "property_state")
 
 
 def defaults_by_msa(loans: DataFrame, vintages=(2005, 2006, 2007)) -> DataFrame:
     """Per metro code (NULL metro included): loans, balance, cumulative rate."""
-    return _cumulative(_loans_2005_2007(loans, vintages), "msa")
+    return _cumulative(_of_vintages(loans, vintages), "msa")
 
 
 # At-risk loan-months for the hazard model and the bucketed tables.
@@ -202,11 +202,6 @@ def loan_level_default_rates(at_risk: DataFrame) -> DataFrame:
         "loan_purpose", "channel", "defaulted", "previous_weight")
 
 
-def _band_labels():
-    return [bucketize("credit_score", 10).alias("credit_score"),
-            F.floor(F.col("ccltv") / 5).cast("double").alias("_ccltv_band"),
-            bucketize("dti", 3).alias("dti"),
-            bucketize("market_rate", "0.1").cast("double").alias("sato")]
 
 
 def _bucket_sums():

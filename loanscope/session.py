@@ -8,9 +8,7 @@ after a dimension's size has been checked.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,23 +81,10 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique path under the shared folder for one intermediate table."""
-    base = shared_dir(spark)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def strip_scheme(path: str) -> str:
-    """Local filesystem path of a ``file:`` URI (other URIs unchanged)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
 
 
 _SIZE_CHECKS: dict[tuple[int, int], bool] = {}
@@ -127,7 +112,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

@@ -287,3 +287,22 @@ def test_validation_rules(spark):
         ("freddie_performance", "null_loan", None): 1,
         ("harp_mapping", "duplicate_harp", "7"): 2,
     }
+
+
+def test_cpr_is_a_sql_function(spark):
+    C.register_sql_functions(spark)
+    assert spark.sql("SELECT cpr(0.01) AS c").first()["c"] == pytest.approx(11.361513, abs=1e-6)
+
+
+def test_json_records_round_and_omit_nulls(spark):
+    df = spark.createDataFrame([("us-ca", 0.123456789, None)], "`hc-key` string, value double, msa_name string")
+    assert geography.to_json_records(df).first()["json"] == '{"hc-key":"us-ca","value":0.1235}'
+
+
+def test_state_and_county_map_keys(spark):
+    by_state = spark.createDataFrame([("CA", 0.25), (None, 0.5)], "property_state string, default_rate double")
+    assert [r["hc-key"] for r in geography.state_map_records(by_state).collect()] == ["us-ca"]
+    counties = spark.createDataFrame([("ca", 1, "A", "M", 0.5, Decimal(1))],
+                                     "state string, county_fips int, county string, msa_name string, "
+                                     "default_rate double, balance decimal(24,2)")
+    assert geography.county_map_records(counties).first()["hc-key"] == "us-ca-001"
