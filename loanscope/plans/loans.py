@@ -125,7 +125,7 @@ WEIGHT_COLUMNS = ["agency_id", "loan_sequence_number", "date", "loan_age", "vint
 
 
 def weighted_panel(attributes: DataFrame, fannie_perf: DataFrame, freddie_perf: DataFrame,
-                   start=None, end=None) -> DataFrame:
+                   start=None, end=None, extra_row_columns=()) -> DataFrame:
     """Loan-months of the loans in ``attributes`` with their balance weights.
 
     ``attributes`` is a loan table in the unified layout (it may carry more
@@ -134,7 +134,9 @@ def weighted_panel(attributes: DataFrame, fannie_perf: DataFrame, freddie_perf:
     loan number. ``current_weight`` is the balance, else the original
     balance; ``previous_weight`` the previous month's balance, else the
     original balance, so first months and months after a gap or a NULL
-    balance weigh the original balance. ``start``/``end`` restrict the
+    balance weigh the original balance. ``extra_row_columns`` keeps more
+    typed monthly columns (such as ``zero_balance_code``) from the kept
+    row. ``start``/``end`` restrict the
     dates, filtering the monthly rows before the shuffle. The loan table is
     checkpointed first, so the monthly join reads a stored per-loan table.
     """
@@ -144,7 +146,7 @@ def weighted_panel(attributes: DataFrame, fannie_perf: DataFrame, freddie_perf:
                                   (FREDDIE, freddie_perf, freddie_monthly_rows)):
         loans = attributes.where(F.col("agency_id") == agency)
         rows = _date_window(rows_of(perf), start, end).select(
-            LOAN, "date", "current_upb", "dq_status", "loan_age")
+            LOAN, "date", "current_upb", "dq_status", "loan_age", *extra_row_columns)
         panel = keep_one_row_per_month(rows.join(loans, LOAN, "inner"), row_columns=rows.columns)
         panel = _in_range(panel, start, end)
         filled = F.coalesce("current_upb", "original_upb")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loanscope.functions.columns import (
     annualize, bucketize, cpr, ratio, weighted_mean,
 )
+from loanscope.session import bounded_broadcast
 
 DECIMAL_SUM = "decimal(24,2)"
 
@@ -110,6 +111,29 @@ def default_percent_by_vintage_month(by_bucket: DataFrame) -> DataFrame:
             .withColumn("annual_percent", cpr("monthly_rate")))
 
 
+PREPAID_CODE = 1  # zero-balance code of a voluntary prepayment
+
+
+def prepayment_speeds_by_vintage(panel: DataFrame) -> DataFrame:
+    """Monthly prepayment speed per vintage: single-month mortality and CPR.
+
+    ``panel`` holds weighted loan-months with their ``zero_balance_code``.
+    The prepaid balance of a month is the previous weight of loan-months
+    coded as prepaid; the balance at risk is the previous weight of every
+    loan-month of the month. ``smm`` is their ratio and ``cpr_percent`` its
+    annual equivalent in percent (``cpr``).
+    """
+    prepaid = F.when(F.col("zero_balance_code") == PREPAID_CODE, F.col("previous_weight"))
+    sums = panel.groupBy("vintage", "date").agg(
+        F.count(F.when(F.col("zero_balance_code") == PREPAID_CODE, 1)).alias("prepaid_loans"),
+        F.sum(prepaid).cast(DECIMAL_SUM).alias("prepaid_balance"),
+        F.sum("previous_weight").cast(DECIMAL_SUM).alias("balance"))
+    smm = F.coalesce(ratio("prepaid_balance", "balance"),
+                     F.when(F.col("balance") > 0, F.lit(0.0)))
+    return sums.select("vintage", "date", "prepaid_loans", "prepaid_balance", "balance",
+                       smm.alias("smm")).withColumn("cpr_percent", cpr("smm"))
+
+
 def _of_vintages(loans: DataFrame, vintages) -> DataFrame:
     return loans.where(F.col("vintage").isin(*vintages))
 
@@ -171,34 +195,45 @@ def current_ltv(hpi_now: str = "hpi") -> F.Column:
     return F.round(value, 9)
 
 
+SATO_KINDS = ("market", "spread")
+
+
 def at_risk_loan_months(weights: DataFrame, monthly_hpi: DataFrame,
-                        vintages=(2005, 2006, 2007)) -> DataFrame:
+                        vintages=(2005, 2006, 2007), sato: str = "market") -> DataFrame:
     """Loan-months up to and including the default month with complete inputs.
 
     ``weights`` carry the enriched loan attributes and are limited to the
     report's dates. Months without an index value for the loan's index are
     dropped (inner join on the size-checked monthly index table).
+
+    ``analysis_sato`` is what the reports and the model call the spread at
+    origination. By default it is the note rate minus the stored spread,
+    which is the market rate, as the project's reports have always used it;
+    ``sato="spread"`` uses the stored spread itself.
     """
+    if sato not in SATO_KINDS:
+        raise ValueError(f"sato must be one of {SATO_KINDS}")
     rows = weights.where(F.col("vintage").isin(*vintages) & _at_risk()
                          & F.col("credit_score").isNotNull() & F.col("dti").isNotNull()
                          & F.col("oltv").isNotNull())
-    hpi = monthly_hpi.select(F.col("hpi_index_id"), F.col("date"), F.col("hpi"))
+    hpi = bounded_broadcast(monthly_hpi.select(F.col("hpi_index_id"), F.col("date"), F.col("hpi")))
     joined = rows.join(hpi, ["hpi_index_id", "date"], "inner")
+    value = F.col("original_interest_rate") - F.col("sato") if sato == "market" else F.col("sato")
     return joined.select(
         "*", current_ltv().alias("ccltv"),
-        (F.col("original_interest_rate") - F.col("sato")).cast("decimal(9,4)").alias("market_rate"),
+        value.cast("decimal(9,4)").alias("analysis_sato"),
         F.when(F.col("date") == F.col("first_serious_dq_date"), 1).otherwise(0).alias("defaulted"))
 
 
 def loan_level_default_rates(at_risk: DataFrame) -> DataFrame:
     """One row per at-risk loan-month with current LTV and a default flag.
 
-    ``sato`` here is the note rate minus the stored spread, that is the
-    market rate at origination, as the project's model has always used it.
+    ``sato`` is the at-risk rows' ``analysis_sato`` (by default the market
+    rate at origination, see ``at_risk_loan_months``).
     """
     return at_risk.select(
         "agency_id", "loan_sequence_number", "vintage", "date", "loan_age",
-        "credit_score", "ccltv", "dti", F.col("market_rate").alias("sato"),
+        "credit_score", "ccltv", "dti", F.col("analysis_sato").alias("sato"),
         "loan_purpose", "channel", "defaulted", "previous_weight")
 
 
@@ -226,16 +261,16 @@ def bucketed_default_rates(at_risk: DataFrame, compact: bool = False) -> DataFra
     if compact:
         keys = [bucketize("credit_score", 10).alias("credit_score"),
                 ccltv_label.alias("ccltv"), bucketize("dti", 3).alias("dti"),
-                bucketize("market_rate", "0.1").cast("double").alias("sato"),
+                bucketize("analysis_sato", "0.1").cast("double").alias("sato"),
                 "loan_purpose", "channel"]
         return at_risk.groupBy(*keys).agg(*_bucket_sums()).select(*BUCKET_COLUMNS)
     grouped = at_risk.groupBy(
         "credit_score", ccltv_label.alias("ccltv"), "dti", "original_interest_rate",
-        "market_rate", "loan_purpose", "channel").agg(*_bucket_sums())
+        "analysis_sato", "loan_purpose", "channel").agg(*_bucket_sums())
     return grouped.select(
         bucketize("credit_score", 10).alias("credit_score"), "ccltv",
         bucketize("dti", 3).alias("dti"),
-        bucketize("market_rate", "0.1").cast("double").alias("sato"),
+        bucketize("analysis_sato", "0.1").cast("double").alias("sato"),
         "loan_purpose", "channel", "defaulted_balance", "denom")
 
 

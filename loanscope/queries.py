@@ -163,6 +163,13 @@ def default_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.default_rate_by_month(_bucket_base(_raw(spark, root)))
 
 
+def prepayment_speeds_by_vintage(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    panel = loan_plans.weighted_panel(_loans(t), t.fannie_performance, t.freddie_performance,
+                                      extra_row_columns=("zero_balance_code",))
+    return reports.prepayment_speeds_by_vintage(panel)
+
+
 def default_percent_by_vintage_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.default_percent_by_vintage_month(_bucket_base(_raw(spark, root)))
 

@@ -245,7 +245,7 @@ def test_bucketed_labels_repeat_unless_compact(spark):
         [(701, 30.0, 33, Decimal("6.5"), Decimal("6.2800"), "P", "R", 0, Decimal("100")),
          (702, 30.0, 33, Decimal("6.5"), Decimal("6.2800"), "P", "R", 1, Decimal("50"))],
         "credit_score int, ccltv double, dti int, original_interest_rate decimal(7,4), "
-        "market_rate decimal(9,4), loan_purpose string, channel string, defaulted int, "
+        "analysis_sato decimal(9,4), loan_purpose string, channel string, defaulted int, "
         "previous_weight decimal(14,2)")
     assert reports.bucketed_default_rates(at_risk).count() == 2
     compact = reports.bucketed_default_rates(at_risk, compact=True).collect()
