@@ -169,33 +169,44 @@ def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
 
     Identical rows count once; otherwise the row with the highest status
     (unknown lowest), then the larger balance, then the larger known loan
-    age is kept, and a hash of the
-    whole row breaks any remaining tie so the choice never depends on
-    arrival order (``row_columns`` names the monthly row's own columns when
-    ``df`` also carries loan attributes, so unused attributes can still be
-    pruned). Adds ``previous_upb`` and ``previous_dq_status``: the
-    kept values of the same loan exactly one month earlier, NULL when that
-    month is absent (no forward filling across gaps).
-
-    Both windows share one partitioning by loan and one sort, so the panel
-    costs a single shuffle of the monthly rows.
+    age is kept, and a hash of the row (``row_columns``, default all)
+    breaks any remaining tie, so the choice never depends on arrival
+    order. Adds ``previous_upb`` and ``previous_dq_status``: the kept
+    values of the same loan exactly one month earlier, NULL when that month
+    is absent (no forward filling across gaps).
+
+    No window is used. Every row is emitted twice, as the current row of
+    its month and as the previous row of the next month, and one
+    aggregation keyed by (loan, month) picks both the kept row and the kept
+    previous-month row. Map-side partial aggregation collapses copies
+    before the shuffle, and the (loan, month) key spreads even a loan with
+    an extreme number of rows over many tasks.
     """
+    cols = [c for c in df.columns if c not in (LOAN, "date")]
     tie = F.xxhash64(*[F.col(c) for c in (row_columns or df.columns)])
-    order = [F.col("date").asc(), F.col(status).desc_nulls_last(),
-             F.col(upb).desc_nulls_last()]
+
+    def present(c):
+        return F.col(c).isNotNull()
+
+    order = [present(status).alias("_s1"), F.coalesce(F.col(status), F.lit(0)).alias("_s2"),
+             present(upb).alias("_u1"),
+             F.coalesce(F.col(upb), F.lit(0).cast(df.schema[upb].dataType)).alias("_u2")]
     if "loan_age" in df.columns:
-        order.append(F.col("loan_age").desc_nulls_last())
-    order.append(tie.desc())
-    w_rows = Window.partitionBy(LOAN).orderBy(*order)
-    kept = (df.withColumn("_earlier", F.lag("date").over(w_rows))
-            .where(F.col("_earlier").isNull() | (F.col("_earlier") != F.col("date")))
-            .drop("_earlier"))
-    w_months = Window.partitionBy(LOAN).orderBy("date")
-    adjacent = F.lag("date").over(w_months) == F.add_months(F.col("date"), -1)
-    return kept.select(
-        "*",
-        F.when(adjacent, F.lag(upb).over(w_months)).alias("previous_upb"),
-        F.when(adjacent, F.lag(status).over(w_months)).alias("previous_dq_status"))
+        order += [present("loan_age").alias("_a1"),
+                  F.coalesce(F.col("loan_age"), F.lit(0)).alias("_a2")]
+    order.append(tie.alias("_h"))
+    row = F.struct(*order, *[F.col(c) for c in cols])
+    twice = df.select(LOAN, F.explode(F.array(
+        F.struct(F.col("date").alias("date"), F.lit(True).alias("current"), row.alias("row")),
+        F.struct(F.add_months(F.col("date"), 1).alias("date"), F.lit(False).alias("current"),
+                 row.alias("row")))).alias("_e"))
+    picked = twice.groupBy(LOAN, F.col("_e.date").alias("date")).agg(
+        F.max(F.when(F.col("_e.current"), F.col("_e.row"))).alias("_cur"),
+        F.max(F.when(~F.col("_e.current"), F.col("_e.row"))).alias("_prev"))
+    return picked.where(F.col("_cur").isNotNull()).select(
+        LOAN, "date", *[F.col("_cur").getField(c).alias(c) for c in cols],
+        F.col("_prev").getField(upb).alias("previous_upb"),
+        F.col("_prev").getField(status).alias("previous_dq_status"))
 
 
 def fannie_monthly_rows(perf: DataFrame) -> DataFrame:

@@ -166,7 +166,7 @@ def load_agency(raw: RawTables, out_dir: str, agency: int) -> DataFrame:
               .select(LOAN, "batch", "original_upb"))
     if blocked:
         stored = stored.where(~F.col("batch").isin(*blocked))
-    panel = keep_one_row_per_month(rows_of(perf).join(stored, LOAN, "inner"))
+    panel = keep_one_row_per_month(rows_of(perf)).join(stored, LOAN, "inner")
     if agency == FREDDIE:
         panel = panel.withColumn("current_upb", F.coalesce("current_upb", "original_upb"))
     panel = panel.select(F.lit(agency).alias("agency_id"), "batch", *PANEL_COLUMNS)

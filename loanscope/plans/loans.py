@@ -102,8 +102,8 @@ def fannie_monthly_panel(acq: DataFrame, perf: DataFrame) -> DataFrame:
     earlier. A NULL balance stays NULL.
     """
     loans = distinct_fannie_acquisition(acq).select(LOAN)
-    rows = fannie_monthly_rows(perf).join(loans, LOAN, "left_semi")
-    return keep_one_row_per_month(rows).select(*PANEL_COLUMNS)
+    panel = keep_one_row_per_month(fannie_monthly_rows(perf))
+    return panel.join(loans, LOAN, "left_semi").select(*PANEL_COLUMNS)
 
 
 def freddie_monthly_panel(orig: DataFrame, perf: DataFrame) -> DataFrame:
@@ -113,8 +113,7 @@ def freddie_monthly_panel(orig: DataFrame, perf: DataFrame) -> DataFrame:
     is filled with the loan's original balance.
     """
     loans = orig.select(LOAN, F.col("original_upb").alias("_original_upb"))
-    rows = freddie_monthly_rows(perf).join(loans, LOAN, "inner")
-    panel = keep_one_row_per_month(rows)
+    panel = keep_one_row_per_month(freddie_monthly_rows(perf)).join(loans, LOAN, "inner")
     return (panel.withColumn("current_upb", F.coalesce("current_upb", "_original_upb"))
             .select(*PANEL_COLUMNS))
 
@@ -134,7 +133,8 @@ def weighted_panel(attributes: DataFrame, fannie_perf: DataFrame, freddie_perf:
     loan number. ``current_weight`` is the balance, else the original
     balance; ``previous_weight`` the previous month's balance, else the
     original balance, so first months and months after a gap or a NULL
-    balance weigh the original balance. ``extra_row_columns`` keeps more
+    balance weigh the original balance. Rows are reduced per loan and month
+    before the join, so the join sees at most one row per loan-month. ``extra_row_columns`` keeps more
     typed monthly columns (such as ``zero_balance_code``) from the kept
     row. ``start``/``end`` restrict the
     dates, filtering the monthly rows before the shuffle. The loan table is
@@ -147,8 +147,7 @@ def weighted_panel(attributes: DataFrame, fannie_perf: DataFrame, freddie_perf:
         loans = attributes.where(F.col("agency_id") == agency)
         rows = _date_window(rows_of(perf), start, end).select(
             LOAN, "date", "current_upb", "dq_status", "loan_age", *extra_row_columns)
-        panel = keep_one_row_per_month(rows.join(loans, LOAN, "inner"), row_columns=rows.columns)
-        panel = _in_range(panel, start, end)
+        panel = _in_range(keep_one_row_per_month(rows), start, end).join(loans, LOAN, "inner")
         filled = F.coalesce("current_upb", "original_upb")
         out.append(panel.select(
             *[c for c in panel.columns

@@ -3,7 +3,8 @@
 * no Cartesian product or nested-loop join anywhere,
 * no row-at-a-time Python UDF,
 * scans read only the columns a query uses,
-* lookups are broadcast, the monthly table is shuffled once for the panel,
+* lookups are broadcast, monthly rows are reduced per (loan, month) before
+  their shuffle,
 * loan-history summaries aggregate partially before their shuffle.
 """
 
@@ -54,19 +55,18 @@ def test_lookups_are_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in plan
 
 
-def test_panel_shuffles_monthly_rows_once(spark, sf0001):
+def test_panel_reduces_monthly_rows_before_a_skew_free_shuffle(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        df = queries.loan_month_weights(spark, sf0001)
-        plan = df._jdf.queryExecution().sparkPlan().toString()
-        executed = _plan(df)
+        executed = _plan(queries.loan_month_weights(spark, sf0001))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    # One exchange per agency for the monthly rows (hash by loan) and one for
-    # the loans; both windows and the join reuse that partitioning.
-    monthly_exchanges = re.findall(r"Exchange hashpartitioning\(loan_sequence_number#\d+, \d+\)", executed)
-    assert len(monthly_exchanges) == 4, executed
-    assert executed.count("Window") >= 4
-    assert plan
+    # Monthly rows are reduced map-side, then shuffled by (loan, month) so a
+    # loan with very many rows still spreads over tasks; no window groups a
+    # whole loan's raw rows in one task.
+    assert "Window" not in executed
+    assert "partial_max" in executed
+    keyed = re.findall(r"Exchange hashpartitioning\(loan_sequence_number#\d+, _groupingexpression#\d+", executed)
+    assert len(keyed) == 2, executed
