@@ -275,8 +275,9 @@ def test_validation_rules(spark):
     rperf = _rows(spark, FREDDIE_PERFORMANCE, [
         {"loan_sequence_number": "F1", "reporting_period": "200613"},
         {"loan_sequence_number": None, "reporting_period": "200601"}])
-    harp = spark.createDataFrame([("1", "7"), ("2", "7")], "pre_harp_loan_sequence_number string, "
-                                                             "post_harp_loan_sequence_number string")
+    harp = spark.createDataFrame([("1", "7"), ("2", "7"), (None, "8")],
+                                 "pre_harp_loan_sequence_number string, "
+                                 "post_harp_loan_sequence_number string")
     got = {(r["table_name"], r["rule"], r["loan_sequence_number"]): r["row_count"]
            for r in quality.validate_raw_files(acq, orig, fperf, rperf, harp).collect()}
     assert got == {
@@ -286,6 +287,7 @@ def test_validation_rules(spark):
         ("freddie_performance", "bad_period", "F1"): 1,
         ("freddie_performance", "null_loan", None): 1,
         ("harp_mapping", "duplicate_harp", "7"): 2,
+        ("harp_mapping", "null_loan", None): 1,
     }
 
 
@@ -306,3 +308,17 @@ def test_state_and_county_map_keys(spark):
                                      "state string, county_fips int, county string, msa_name string, "
                                      "default_rate double, balance decimal(24,2)")
     assert geography.county_map_records(counties).first()["hc-key"] == "us-ca-001"
+
+
+def test_conflicting_duplicates_block_every_batch(spark):
+    acq = _rows(spark, FANNIE_ACQUISITION, [
+        {"loan_sequence_number": "1", "source_file": "fannie/2006Q1/Acquisition_2006Q1.txt",
+         "channel": "R"},
+        {"loan_sequence_number": "1", "source_file": "fannie/2006Q2/Acquisition_2006Q2.txt",
+         "channel": "C"},
+        {"loan_sequence_number": "2", "source_file": "fannie/2006Q3/Acquisition_2006Q3.txt"},
+        {"loan_sequence_number": "2", "source_file": "fannie/2006Q3/Acquisition_2006Q3.txt"}])
+    orig = _rows(spark, FREDDIE_ORIGINATION, [])
+    got = sorted((r["loan_sequence_number"], r["batch"])
+                 for r in quality.conflicting_duplicates(acq, orig).collect())
+    assert got == [("1", "2006Q1"), ("1", "2006Q2")]
