@@ -1,10 +1,9 @@
 """Per-loan summaries of the monthly performance history.
 
-A loan's history is short (a few hundred months at most), so the loan
-number is a skew-free partitioning key. The summaries are plain
-aggregations: every task first reduces its own rows per loan (partial
-aggregation), so only one small record per loan and task is shuffled,
-however hot a servicer or metro code is.
+The summaries are plain aggregations: every task first reduces its own
+rows per loan (partial aggregation), so only one small record per loan and
+task is shuffled, however hot a servicer, metro code or loan is, and copies
+of a row collapse before they leave their task.
 
 Top-1-per-group choices are written as ``min``/``max`` over structs, which
 order field by field; this replaces ranking windows and keeps the partial
@@ -184,18 +183,16 @@ def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
     """
     cols = [c for c in df.columns if c not in (LOAN, "date")]
     tie = F.xxhash64(*[F.col(c) for c in (row_columns or df.columns)])
-
-    def present(c):
-        return F.col(c).isNotNull()
-
-    order = [present(status).alias("_s1"), F.coalesce(F.col(status), F.lit(0)).alias("_s2"),
-             present(upb).alias("_u1"),
-             F.coalesce(F.col(upb), F.lit(0).cast(df.schema[upb].dataType)).alias("_u2")]
-    if "loan_age" in df.columns:
-        order += [present("loan_age").alias("_a1"),
-                  F.coalesce(F.col("loan_age"), F.lit(0)).alias("_a2")]
+    # Ordering fields: presence flag and value of each ranked column, so NULL
+    # ranks lowest; the values are read back from these fields, not carried twice.
+    ranked = [(status, "_s"), (upb, "_u")] + ([("loan_age", "_a")] if "loan_age" in cols else [])
+    order = []
+    for c, tag in ranked:
+        zero = F.lit(0).cast(df.schema[c].dataType)
+        order += [F.col(c).isNotNull().alias(tag + "1"), F.coalesce(F.col(c), zero).alias(tag + "2")]
     order.append(tie.alias("_h"))
-    row = F.struct(*order, *[F.col(c) for c in cols])
+    payload = [c for c in cols if c not in {c for c, _ in ranked}]
+    row = F.struct(*order, *[F.col(c) for c in payload])
     twice = df.select(LOAN, F.explode(F.array(
         F.struct(F.col("date").alias("date"), F.lit(True).alias("current"), row.alias("row")),
         F.struct(F.add_months(F.col("date"), 1).alias("date"), F.lit(False).alias("current"),
@@ -203,10 +200,17 @@ def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
     picked = twice.groupBy(LOAN, F.col("_e.date").alias("date")).agg(
         F.max(F.when(F.col("_e.current"), F.col("_e.row"))).alias("_cur"),
         F.max(F.when(~F.col("_e.current"), F.col("_e.row"))).alias("_prev"))
+
+    def value(side, c):
+        tag = dict(ranked).get(c)
+        if tag is None:
+            return F.col(side).getField(c)
+        return F.when(F.col(side).getField(tag + "1"), F.col(side).getField(tag + "2"))
+
     return picked.where(F.col("_cur").isNotNull()).select(
-        LOAN, "date", *[F.col("_cur").getField(c).alias(c) for c in cols],
-        F.col("_prev").getField(upb).alias("previous_upb"),
-        F.col("_prev").getField(status).alias("previous_dq_status"))
+        LOAN, "date", *[value("_cur", c).alias(c) for c in cols],
+        value("_prev", upb).alias("previous_upb"),
+        value("_prev", status).alias("previous_dq_status"))
 
 
 def fannie_monthly_rows(perf: DataFrame) -> DataFrame:
