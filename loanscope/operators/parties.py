@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanscope.functions.columns import FANNIE, FREDDIE
 from loanscope.operators.conform import distinct_fannie_acquisition, is_harp_file
 from loanscope.operators.history import LOAN, original_servicer
-from loanscope.session import bounded_broadcast
+from loanscope.session import bounded_broadcast, shared_dir
 
 
 def _name(c: str) -> F.Column:
@@ -40,18 +40,39 @@ def candidate_party_names(fannie_perf: DataFrame, fannie_acq: DataFrame,
     return names.distinct()
 
 
+def consecutive_ids(df: DataFrame, order_col: str, first_id: int) -> DataFrame:
+    """Add ``id``: consecutive integers from ``first_id`` in ``order_col`` order.
+
+    Distributed numbering: rows are range-partitioned by ``order_col`` and
+    stored (so the partitioning cannot change between the two passes), each
+    partition counts its rows, the small table of counts becomes start
+    offsets, and rows are numbered within their own partition. No task ever
+    holds more than one range partition.
+    """
+    shared_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(order_col)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(order_col)
+    numbered = ranged.withColumn("_rn", F.row_number().over(within))
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn("id", (F.lit(first_id) + F.col("_offset") + F.col("_rn") - 1).cast("int"))
+            .drop("_part", "_offset", "_rn"))
+
+
 def extend_registry(registry: DataFrame, candidates: DataFrame) -> DataFrame:
     """Registry after adding every candidate name it lacks.
 
     Existing rows keep id and name. New names get consecutive ids after the
-    current maximum (in name order). The set of new names is the set of
-    parties not seen before, which is small; numbering it uses one ordered
-    window over that set. Running the merge on its own output adds nothing.
+    current maximum, in name order, numbered without gathering the new
+    names in one task. Running the merge on its own output adds nothing.
     """
     new = candidates.join(registry.select("name"), "name", "left_anti")
     base = registry.agg(F.max("id")).first()[0] or 0
-    added = new.select(
-        (F.lit(base) + F.row_number().over(Window.orderBy("name"))).cast("int").alias("id"), "name")
+    added = consecutive_ids(new.select("name"), "name", base + 1).select("id", "name")
     return registry.select(F.col("id").cast("int"), "name").unionByName(added)
 
 

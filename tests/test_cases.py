@@ -322,3 +322,9 @@ def test_conflicting_duplicates_block_every_batch(spark):
     got = sorted((r["loan_sequence_number"], r["batch"])
                  for r in quality.conflicting_duplicates(acq, orig).collect())
     assert got == [("1", "2006Q1"), ("1", "2006Q2")]
+
+
+def test_consecutive_ids_follow_name_order(spark):
+    names = spark.createDataFrame([(f"N{i:04d}",) for i in range(997)], "name string").repartition(7)
+    got = sorted((r["name"], r["id"]) for r in parties.consecutive_ids(names, "name", 22).collect())
+    assert got == [(f"N{i:04d}", 22 + i) for i in range(997)]
