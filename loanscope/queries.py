@@ -15,7 +15,7 @@ from loanscope.operators import conform, enrich, geography, history, hpi, partie
 from loanscope.plans import jobs, warehouse
 from loanscope.plans import loans as loan_plans
 from loanscope.plans import reports
-from loanscope.session import shared_dir, tune
+from loanscope.session import materialize, shared_dir, tune
 from loanscope.sources import quality, storage
 from loanscope.sources.raw import RawTables
 from loanscope.streaming import tables as streams
@@ -149,8 +149,9 @@ def vintage_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.vintage_report(reports.default_rates_by_vintage(_loans(_raw(spark, root))))
 
 
-def _bucket_base(t: RawTables) -> DataFrame:
-    weights = loan_plans.weighted_panel(_loans(t), t.fannie_performance, t.freddie_performance,
+def _bucket_base(t: RawTables, loans: DataFrame | None = None) -> DataFrame:
+    base = loans if loans is not None else _loans(t)
+    weights = loan_plans.weighted_panel(base, t.fannie_performance, t.freddie_performance,
                                         *BUCKET_REPORT_DATES)
     return reports.monthly_default_rates_by_bucket(weights)
 
@@ -174,9 +175,11 @@ def default_percent_by_vintage_month(spark: SparkSession, root: str) -> DataFram
     return reports.default_percent_by_vintage_month(_bucket_base(_raw(spark, root)))
 
 
-def _at_risk(t: RawTables, dates) -> DataFrame:
+def _at_risk(t: RawTables, dates, loans: DataFrame | None = None) -> DataFrame:
     idx = jobs.IndexTables(t.house_price_quarters)
-    loans = _enriched_loans(t, idx).where(F.col("vintage").isin(*CRISIS_VINTAGES))
+    base = loans if loans is not None else _loans(t)
+    loans = (enrich.enrich_loans(base, idx.catalog, idx.state_ids, idx.monthly, t.market_rates)
+             .where(F.col("vintage").isin(*CRISIS_VINTAGES)))
     weights = loan_plans.weighted_panel(loans, t.fannie_performance, t.freddie_performance, *dates)
     return reports.at_risk_loan_months(weights, idx.monthly, CRISIS_VINTAGES)
 
@@ -384,14 +387,27 @@ def fit_default_hazard_model(spark: SparkSession, root: str) -> DataFrame:
 
 # Whole jobs
 
+def _shared_bases(t: RawTables):
+    """Loans and at-risk rows stored once for jobs that build many tables.
+
+    The at-risk rows are built for the wider bucketed window; the hazard
+    window's rows are the same rows filtered to its end month, because a
+    window end only filters months and never changes a kept row's values.
+    """
+    loans = materialize(_loans(t))
+    at_risk = materialize(_at_risk(t, BUCKETED_DATES, loans))
+    hazard_rows = at_risk.where(F.col("date") <= F.lit(HAZARD_DATES[1]).cast("date"))
+    return loans, at_risk, hazard_rows
+
+
 def refresh_analysis_tables(spark: SparkSession, root: str) -> DataFrame:
     t = _raw(spark, root)
-    loans = _loans(t)
+    loans, at_risk, hazard_rows = _shared_bases(t)
     tables = {
         "default_rates_by_vintage": reports.default_rates_by_vintage(loans),
-        "monthly_default_rates_by_bucket": _bucket_base(t),
-        "loan_level_default_rates": reports.loan_level_default_rates(_at_risk(t, HAZARD_DATES)),
-        "bucketed_default_rates": reports.bucketed_default_rates(_at_risk(t, BUCKETED_DATES)),
+        "monthly_default_rates_by_bucket": _bucket_base(t, loans),
+        "loan_level_default_rates": reports.loan_level_default_rates(hazard_rows),
+        "bucketed_default_rates": reports.bucketed_default_rates(at_risk),
         "defaults_by_seller": reports.defaults_by_seller(loans, CRISIS_VINTAGES),
         "defaults_by_state": reports.defaults_by_state(loans, CRISIS_VINTAGES),
         "defaults_by_msa": reports.defaults_by_msa(loans, CRISIS_VINTAGES),
@@ -410,10 +426,11 @@ def build_house_price_index_files(spark: SparkSession, root: str) -> DataFrame:
 def default_risk_report(spark: SparkSession, root: str, min_balance: float = 1e10,
                         map_states=geography.DEFAULT_MAP_STATES) -> DataFrame:
     t = _raw(spark, root)
-    loans = _loans(t)
+    loans, at_risk, hazard_rows = _shared_bases(t)
     by_msa = reports.defaults_by_msa(loans, CRISIS_VINTAGES)
-    bucketed = reports.bucketed_default_rates(_at_risk(t, BUCKETED_DATES))
-    sample = survival.sample_loan_months(_stored_features(t))
+    bucketed = reports.bucketed_default_rates(at_risk)
+    features = materialize(survival.hazard_features(reports.loan_level_default_rates(hazard_rows)))
+    sample = survival.sample_loan_months(features)
     sections = {
         "vintage_report": reports.vintage_report(reports.default_rates_by_vintage(loans)),
         "state_map": geography.state_map_records(reports.defaults_by_state(loans, CRISIS_VINTAGES)),
@@ -421,7 +438,7 @@ def default_risk_report(spark: SparkSession, root: str, min_balance: float = 1e1
             geography.county_default_rates(by_msa, t.county_crosswalk, map_states)),
         "default_rate_by_fico": reports.default_rate_by_fico(bucketed, min_balance),
         "default_rate_by_current_ltv": reports.default_rate_by_current_ltv(bucketed, min_balance),
-        "default_rate_by_month": reports.default_rate_by_month(_bucket_base(t)),
+        "default_rate_by_month": reports.default_rate_by_month(_bucket_base(t, loans)),
     }
     try:
         model = survival.cox_fit(sample)

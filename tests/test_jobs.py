@@ -16,7 +16,7 @@ from loanscope.streaming import tables as streams
 
 
 def _sorted(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_loads_are_rerunnable(spark, sf0001):
@@ -69,3 +69,16 @@ def test_streams_equal_batch_results_whatever_the_order(spark, sf0001):
 def test_whole_jobs_rerun_to_the_same_result(spark, sf0001, name):
     job = getattr(queries, name)
     assert _sorted(job(spark, sf0001)) == _sorted(job(spark, sf0001))
+
+
+def test_refreshed_tables_equal_their_queries(spark, sf0001):
+    from loanscope.sources import storage
+
+    counts = {r["table_name"]: r["row_count"] for r in
+              queries.refresh_analysis_tables(spark, sf0001).collect()}
+    base = f"{storage.warehouse_dir(spark, sf0001)}/analysis"
+    for name, count in counts.items():
+        stored = spark.read.parquet(storage.current_version_path(spark, f"{base}/{name}"))
+        expected = getattr(queries, name)(spark, sf0001)
+        assert stored.count() == count
+        assert _sorted(stored.select(*expected.columns)) == _sorted(expected), name
