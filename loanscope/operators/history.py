@@ -168,8 +168,8 @@ def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
 
     Identical rows count once; otherwise the row with the highest status
     (unknown lowest), then the larger balance, then the larger known loan
-    age is kept, and a hash of the row (``row_columns``, default all)
-    breaks any remaining tie, so the choice never depends on arrival
+    age, then the most filled-in row is kept, and a hash of the row
+    (``row_columns``, default all) breaks any remaining tie, so the choice never depends on arrival
     order. Adds ``previous_upb`` and ``previous_dq_status``: the kept
     values of the same loan exactly one month earlier, NULL when that month
     is absent (no forward filling across gaps).
@@ -190,7 +190,8 @@ def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
     for c, tag in ranked:
         zero = F.lit(0).cast(df.schema[c].dataType)
         order += [F.col(c).isNotNull().alias(tag + "1"), F.coalesce(F.col(c), zero).alias(tag + "2")]
-    order.append(tie.alias("_h"))
+    filled = sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
+    order += [filled.alias("_f"), tie.alias("_h")]
     payload = [c for c in cols if c not in {c for c, _ in ranked}]
     row = F.struct(*order, *[F.col(c) for c in payload])
     twice = df.select(LOAN, F.explode(F.array(
