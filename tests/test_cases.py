@@ -328,3 +328,35 @@ def test_consecutive_ids_follow_name_order(spark):
     names = spark.createDataFrame([(f"N{i:04d}",) for i in range(997)], "name string").repartition(7)
     got = sorted((r["name"], r["id"]) for r in parties.consecutive_ids(names, "name", 22).collect())
     assert got == [(f"N{i:04d}", 22 + i) for i in range(997)]
+
+
+def test_sato_can_be_the_stored_spread(spark):
+    weights = spark.createDataFrame(
+        [(2006, D(2009, 1, 1), None, 700, 30, Decimal("80"), None, Decimal("100"), Decimal("100"),
+          150.0, 7, Decimal("6.5000"), Decimal("0.2800"))],
+        "vintage int, date date, first_serious_dq_date date, credit_score int, dti int, "
+        "oltv decimal(7,2), ocltv decimal(7,2), previous_weight decimal(14,2), "
+        "original_upb decimal(14,2), hpi_at_origination double, hpi_index_id int, "
+        "original_interest_rate decimal(7,4), sato decimal(8,4)")
+    hpi = spark.createDataFrame([(7, D(2009, 1, 1), 100.0)], "hpi_index_id int, date date, hpi double")
+    market = reports.at_risk_loan_months(weights, hpi).first()
+    spread = reports.at_risk_loan_months(weights, hpi, sato="spread").first()
+    assert market["analysis_sato"] == Decimal("6.2200") and spread["analysis_sato"] == Decimal("0.2800")
+    assert market["ccltv"] == pytest.approx(120.0)
+
+
+def test_hot_loan_with_many_copies_keeps_one_row_per_month(spark):
+    # Made-up rows: one loan carries thousands of copies and restatements.
+    rows = []
+    for m in range(1, 13):
+        rows += [{"loan_sequence_number": "HOT", "reporting_period": D(2006, m, 1),
+                  "current_upb": Decimal(1000 - m), "dq_status": "0", "loan_age": m}] * 300
+        rows.append({"loan_sequence_number": "HOT", "reporting_period": D(2006, m, 1),
+                     "current_upb": Decimal(1000 - m), "dq_status": "3", "loan_age": m})
+    perf = _rows(spark, FANNIE_PERFORMANCE, rows).repartition(8)
+    acq = _rows(spark, FANNIE_ACQUISITION, [{"loan_sequence_number": "HOT", "source_file": "f",
+                                             "original_upb": Decimal(1000), "origination_date": "x",
+                                             "original_interest_rate": Decimal(1)}])
+    got = sorted(loan_plans.fannie_monthly_panel(acq, perf).collect(), key=lambda r: r["date"])
+    assert len(got) == 12 and all(r["dq_status"] == 3 for r in got)
+    assert [r["previous_dq_status"] for r in got] == [None] + [3] * 11

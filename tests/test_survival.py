@@ -145,3 +145,17 @@ def test_relative_risk_has_unit_geometric_mean(spark):
     assert curves.count() == 2000
     first = curves.where((F.col("variable") == "Credit score") & (F.col("point") == 0)).first()
     assert first["y"] == pytest.approx(math.exp(model.coef[0] * (first["x"] - model.mean[0])))
+
+
+def test_approximate_ranges_stay_within_rank_error(spark):
+    rng = np.random.default_rng(2)
+    values = {v: rng.normal(size=5000) for v in S.CONTINUOUS_TERMS}
+    rows = list(zip(*[values[v].tolist() for v in S.CONTINUOUS_TERMS]))
+    df = spark.createDataFrame(rows, ", ".join(f"{v} double" for v in S.CONTINUOUS_TERMS))
+    n = 5000
+    for r in S.covariate_ranges_approx(df).collect():
+        ordered = np.sort(values[r["variable"]])
+        for p, got in ((0.02, r["q02"]), (0.98, r["q98"])):
+            rank = int(np.searchsorted(ordered, got))
+            assert ordered[rank] == got
+            assert abs(rank - (n - 1) * p) <= 0.001 * n + 1
