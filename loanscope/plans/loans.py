@@ -2,8 +2,9 @@
 
 ``unified_loan_attributes`` puts both agencies' loans into one layout;
 ``loan_month_weights`` attaches each loan-month's balance weights. Both are
-built per agency and then stacked, so every join and window runs on data
-partitioned by loan number within one agency.
+built per agency and then stacked: monthly rows are reduced per (loan,
+month) first, and only the reduced panel is joined to the loans by loan
+number.
 """
 
 from __future__ import annotations
