@@ -38,9 +38,6 @@ DISPLAY_NAMES = {
 
 Z_95 = 1.959964  # two-sided 95% standard normal quantile
 
-FEATURE_COLUMNS = ["agency_id", "loan_sequence_number", "date", "loan_age", "credit_score",
-                   "ccltv", "dti", "purpose_refi", "channel_tpo", "sato", "defaulted"]
-
 REFI_PURPOSES = ("C", "N", "R")     # cash-out and no-cash-out refinances
 PURCHASE_PURPOSES = ("P",)
 THIRD_PARTY_CHANNELS = ("T", "C", "B")  # third-party origination

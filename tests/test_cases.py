@@ -7,7 +7,6 @@ value worked out on paper.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from decimal import Decimal
 
 import pytest
