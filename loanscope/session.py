@@ -8,6 +8,7 @@ after a dimension's size has been checked.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,30 +62,28 @@ def build_session(master: str = "local[*]", app: str = "loanscope",
     return tune(spark)
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
-    On a cluster this is ``spark.checkpoint.dir`` (or the directory already
-    given to ``setCheckpointDir``), which every executor can reach. Only
-    when neither is set, as in local tests, a fresh local folder is created
-    and registered as the checkpoint directory.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that holds stored tables and checkpoints, the same in every session.
+
+    This is the setting ``spark.checkpoint.dir``, which the driver and all
+    executors must reach; it outlives the session, so a later job finds the
+    tables an earlier one stored. Only a local session may leave it unset:
+    it then gets one fresh folder for its own lifetime. On a cluster a
+    missing setting is an error, because a machine's own disk is invisible
+    to the other machines.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir")
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="loanscope-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
-
-
-
-
-
-
+    folder = sc.getConf().get("spark.checkpoint.dir") or _LOCAL_FOLDERS.get(sc.applicationId)
+    if not folder:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+        folder = _LOCAL_FOLDERS[sc.applicationId] = tempfile.mkdtemp(prefix="loanscope-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 _SIZE_CHECKS: dict[tuple[int, int], bool] = {}

@@ -13,7 +13,6 @@ replaces exactly the partitions it writes.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,8 +98,11 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
 def warehouse_dir(spark: SparkSession, root: str) -> str:
     """The folder of tables built from the raw tables under ``root``.
 
-    It lies under the shared checkpoint folder and is named after the input
-    folder, so different inputs never share tables.
+    It lies under the shared folder and is named after the input folder, so
+    different inputs never share tables and every session finds the tables of
+    earlier ones. A path without a scheme is resolved by Hadoop's default
+    filesystem, never by the working directory of this process alone.
     """
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark).rstrip('/')}/loanscope-warehouse-{tag}"
+    fs, path, _ = _fs(spark, root)
+    tag = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/loanscope-warehouse-{tag}"
