@@ -12,6 +12,7 @@ allow. Executors then number the pieces of each length and look up their places.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -37,7 +38,7 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0,
     32-bit numbers. A null text counts as empty and holds the closing id alone.
     """
     def packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         limit_threads()

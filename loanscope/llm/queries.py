@@ -7,9 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.llm import packing, simhash, tokens
+from loanscope.llm import (
+    line_quality,
+    metric_search,
+    mixing,
+    packing,
+    secrets,
+    simhash,
+    site_text,
+    tokens,
+)
 from loanscope.session import tune
 
+# Shares of the tokens that a training mix gives to documents by quality.
+MIX_WEIGHTS = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return tune(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -33,3 +45,44 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, 3 bits."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), 3, 3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return site_text.extract(_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, their digest, and all spans as text."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("found", lambda s: s["kind"] != "format")
+    return found.select("doc_id", count("assign").alias("n_assign"),
+                        count("access").alias("n_access"), count("hex").alias("n_hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best matches of every hundredth vector among all others, by inner product."""
+    vectors = metric_search.whole_numbers(_table(spark, folder, "embeddings"))
+    return metric_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is kept."""
+    return line_quality.judge(_table(spark, folder, "documents")).drop("row")
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a training mix takes each document, by its likely quality."""
+    return mixing.document_rates(_table(spark, folder, "documents"), mixing.quality_domains(
+        _table(spark, folder, "labels")), MIX_WEIGHTS, anchor="good")

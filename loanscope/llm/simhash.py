@@ -142,3 +142,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     classes = staged(rooted.join(named, "root").select("fingerprint", "component_id"), "classes")
     return prints.join(classes, "fingerprint", "left").select(
         "doc_id", "fingerprint", "component_id")
+
+
+def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, all columns kept.
+
+    The document with the smallest id stays, once if its row is repeated. Rows
+    without an id stay only if their group has no id at all.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    first = groups.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(
+        F.col("doc_id").alias("_first")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi").dropDuplicates(
+        ["doc_id", "text"])
