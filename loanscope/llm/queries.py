@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.llm import (
+    katz,
+    licences,
     line_quality,
     metric_search,
     mixing,
@@ -86,3 +88,14 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often a training mix takes each document, by its likely quality."""
     return mixing.document_rates(_table(spark, folder, "documents"), mixing.quality_domains(
         _table(spark, folder, "labels")), MIX_WEIGHTS, anchor="good")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that hold a licence notice, with the licence's family."""
+    return licences.scan(_table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return katz.score(_table(spark, folder, "documents"), held_out)
