@@ -75,19 +75,24 @@ class DomainModel:
     def posteriors(self, features: Column) -> Column:
         """Probabilities of the domains for a row's features, in the domains' order."""
         names = sorted(self.present)
+
+        def shares(found: Column) -> Column:
+            scores = []
+            for i, total in enumerate(self.totals):
+                p = {name: self.present[name][i] for name in names}
+                start = math.log(total / sum(self.totals)) + sum(math.log(1 - x) for x in p.values())
+                gains = F.map_from_arrays(F.lit(names).cast("array<string>"), F.lit(
+                    [math.log(p[x] / (1 - p[x])) for x in names]).cast("array<double>"))
+                each = F.transform(found, lambda f: gains[f])
+                scores.append(F.aggregate(each, F.lit(start), lambda a, x: a + x))
+            # Each domain's share of the likelihoods, without a power that could overflow.
+            return F.element_at(F.transform(F.array(F.array(*scores)), lambda s: F.transform(
+                s, lambda x: 1 / F.aggregate(s, F.lit(0.0), lambda a, y: a + F.exp(
+                    F.least(F.lit(700.0), y - x))))), 1)
+
+        # The one-element array names the words found, so that a text is read once.
         found = F.array_intersect(features, F.lit(names).cast("array<string>"))
-        scores = []
-        for i, total in enumerate(self.totals):
-            p = {name: self.present[name][i] for name in names}
-            start = math.log(total / sum(self.totals)) + sum(math.log(1 - x) for x in p.values())
-            gains = F.map_from_arrays(F.lit(names).cast("array<string>"), F.lit(
-                [math.log(p[x] / (1 - p[x])) for x in names]).cast("array<double>"))
-            each = F.transform(found, lambda f: gains[f])
-            scores.append(F.aggregate(each, F.lit(start), lambda a, x: a + x))
-        # Each domain's share of the likelihoods, without a power that could overflow.
-        return F.element_at(F.transform(F.array(F.array(*scores)), lambda s: F.transform(
-            s, lambda x: 1 / F.aggregate(s, F.lit(0.0), lambda a, y: a + F.exp(
-                F.least(F.lit(700.0), y - x))))), 1)
+        return F.element_at(F.transform(F.array(found), shares), 1)
 
 
 def _rate(chances: Column, steps: list[list[float]]) -> Column:
@@ -118,7 +123,7 @@ class Mixture:
         self.steps: list[list[float]] = []
         self.scored = staged(docs.select("doc_id", self._tokens(), self.model.posteriors(
             _features(F.coalesce("text", F.lit("")))).alias("posteriors")), "posteriors")
-        p, target = F.col("posteriors"), None
+        p, target, last = F.col("posteriors"), None, math.inf
         for _ in range(MAX_ROUNDS):
             free = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
             sums = self.scored.withColumn("rate", _rate(p, self.steps)).agg(
@@ -131,8 +136,11 @@ class Mixture:
                 shares = np.array(list(weights.values()), float) / sum(weights.values())
                 at = domains.index(anchor) if anchor else None
                 target = shares * (have[at] / shares[at] if anchor else have.sum())
-            if np.abs(have - target).max() <= TOLERANCE * target.sum():
+            # Done, or as near as rates of 0 or more can get.
+            apart = float(np.abs(have - target).max() / max(1.0, target.sum()))
+            if apart <= TOLERANCE or apart > 0.99 * last:
                 return
+            last = apart
             # The domains' overlap scales the step, as a plain step would take many rounds.
             overlap = np.array(sums[n:], float).reshape(n, n)
             overlap += np.eye(n) * (1e-6 * np.trace(overlap) + 1e-9)
