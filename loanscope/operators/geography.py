@@ -23,7 +23,7 @@ def msa_names(crosswalk: DataFrame) -> DataFrame:
     is not already listed. NULL codes are dropped.
     """
     code = F.coalesce("msad_code", "cbsa_code")
-    name = F.when(F.col("msad_code").isNotNull(), F.col("msad_name")).otherwise(F.col("cbsa_name"))
+    name = F.coalesce("msad_name", "cbsa_name")
     own = crosswalk.select(code.alias("msa"), name.alias("name")).where(F.col("msa").isNotNull()).distinct()
     parents = (crosswalk.select(F.col("cbsa_code").alias("msa"), F.col("cbsa_name").alias("name"))
                .where(F.col("msa").isNotNull()).distinct()
@@ -53,8 +53,7 @@ def county_default_rates(by_msa: DataFrame, crosswalk: DataFrame,
         crosswalk.where(F.col("state_abbreviation").isin(*states)).select(
             F.coalesce("msad_code", "cbsa_code").alias("_msa"),
             F.lower("state_abbreviation").alias("state"), "county_fips", "county",
-            F.when(F.col("msad_code").isNotNull(), F.col("msad_name"))
-            .otherwise(F.col("cbsa_name")).alias("msa_name")))
+            F.coalesce("msad_name", "cbsa_name").alias("msa_name")))
     return (by_msa.join(counties, F.col("msa") == F.col("_msa"), "inner")
             .select("state", "county_fips", "county", "msa_name", "default_rate", "balance"))
 

@@ -23,7 +23,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanscope.session import shared_dir
+from loanscope.session import materialize, shared_dir
 
 TERMS = ["credit_score", "ccltv", "dti", "purpose_refi", "channel_tpo", "sato"]
 CONTINUOUS_TERMS = ["ccltv", "credit_score", "dti", "sato"]
@@ -230,11 +230,13 @@ def _evaluate(rows: list, beta: np.ndarray, k: int, ties: str):
 
 def cox_fit(features: DataFrame, terms: list[str] | None = None, age: str = "loan_age",
             event: str = "defaulted", ties: str = "efron", max_iter: int = 30,
-            tol: float = 1e-9) -> CoxModel:
+            tol: float = 1e-9, max_step: float = 1e-3) -> CoxModel:
     """Maximize the Cox partial likelihood by Newton-Raphson with step halving.
 
     Covariates are centred and scaled internally for conditioning; the
-    returned coefficients, means and covariance are on the input scale. No
+    returned coefficients, means and covariance are on the input scale. The fit
+    has converged when the likelihood changes by no more than the share ``tol``
+    and no coefficient by more than ``max_step`` standard deviations. No
     events, a singular information matrix or no convergence raise
     ``CoxFitError``.
     """
@@ -284,7 +286,9 @@ def cox_fit(features: DataFrame, terms: list[str] | None = None, age: str = "loa
             new_ll, new_grad, new_info = _evaluate(_age_sums(data, new_beta, k, age), new_beta,
                                                    k, ties)
             halvings += 1
-        done = abs(new_ll - ll) <= tol * max(abs(ll), 1e-300)
+        # Without a finite maximum the likelihood levels off while the steps go on.
+        done = (abs(new_ll - ll) <= tol * max(abs(ll), 1e-300)
+                and float(np.abs(step).max()) <= max_step)
         beta, ll, grad, info = new_beta, new_ll, new_grad, new_info
         if done:
             converged = True
@@ -357,68 +361,32 @@ def concordance(model: CoxModel, features: DataFrame, bands: int = 256,
                                  "pairs bigint, concordant bigint, tied bigint, concordance double")
 
 
-def exact_quantiles(df: DataFrame, column: str, probs, max_collect: int = 200_000,
-                    rel_err: float = 1e-3) -> list[float]:
-    """Exact linearly interpolated quantiles (type 7) of a non-null column.
+def exact_quantiles(df: DataFrame, column: str, probs) -> list[float | None]:
+    """Exact linearly interpolated quantiles (type 7) of a column's non-null values.
 
-    The values are never sorted in one place. When more than ``max_collect``
-    rows remain, an approximate quantile brackets the wanted rank, exact
-    counts below and within the bracket confirm it, and the search continues
-    inside the bracket; once few candidates are left their (value, count)
-    pairs are collected and walked.
+    Rows are counted per distinct value, the counts are range-partitioned by
+    value, and running totals within each partition continue from the totals of
+    the partitions before it. Only the values at the wanted ranks, two for each
+    probability, reach the driver.
     """
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
+    counted = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+                          .repartitionByRange("v").withColumn("part", F.spark_partition_id()))
+    parts = counted.groupBy("part").agg(F.sum("n").alias("size"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    n = parts.agg(F.sum("size")).first()[0]
+    if not n:
         return [None for _ in probs]
-    ranks = []
-    for p in probs:
-        h = (n - 1) * p
-        lo = int(math.floor(h))
-        ranks.append((h, lo, min(lo + 1, n - 1)))
-    wanted = sorted({r for _, lo, hi in ranks for r in (lo, hi)})
-    if n <= max_collect:
-        found = _walk(values.groupBy("v").count().orderBy("v").collect(), 0, wanted)
-    else:
-        found = {r: _kth_smallest(values, r, n, max_collect, rel_err) for r in wanted}
-    return [found[lo] + (h - lo) * (found[hi] - found[lo]) for h, lo, hi in ranks]
-
-
-def _walk(counted_rows, below: int, ranks) -> dict:
-    """Values at the given 0-based ranks from sorted (value, count) rows."""
-    out, seen, todo = {}, below, list(ranks)
-    for row in counted_rows:
-        seen += row["count"]
-        while todo and seen > todo[0]:
-            out[todo.pop(0)] = float(row["v"])
-        if not todo:
-            break
-    if todo:
-        raise RuntimeError("rank outside the value range")
-    return out
-
-
-def _kth_smallest(values: DataFrame, k: int, n: int, max_collect: int, rel_err: float) -> float:
-    lo, hi, below, size = None, None, 0, n
-    while True:
-        sub = values
-        if lo is not None:
-            sub = sub.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        if size <= max_collect:
-            return _walk(sub.groupBy("v").count().orderBy("v").collect(), below, [k])[k]
-        t = (k - below) / size
-        eps = rel_err
-        while True:
-            qlo, qhi = sub.approxQuantile("v", [max(t - 2 * eps, 0.0), min(t + 2 * eps, 1.0)], eps)
-            c = sub.agg(F.count(F.when(F.col("v") < qlo, 1)).alias("lt"),
-                        F.count(F.when(F.col("v") <= qhi, 1)).alias("le")).first()
-            if below + c["lt"] <= k < below + c["le"]:
-                break
-            eps *= 2
-        new_size = c["le"] - c["lt"]
-        if new_size >= size:  # every remaining value is equal
-            return float(qlo)
-        lo, hi, below, size = qlo, qhi, below + c["lt"], new_size
+    places = [(n - 1) * p for p in probs]
+    wanted = sorted({r for h in places for r in (int(h), min(int(h) + 1, n - 1))})
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    ranked = counted.join(F.broadcast(starts), "part").select("v", "n", upto.alias("upto"))
+    held = F.filter(F.lit(wanted).cast("array<bigint>"),
+                    lambda r: (r < F.col("upto")) & (r >= F.col("upto") - F.col("n")))
+    found = {r["rank"]: r["v"] for r in ranked.select("v", F.explode(held).alias("rank")).collect()}
+    return [found[int(h)] + (h - int(h)) * (found[min(int(h) + 1, n - 1)] - found[int(h)])
+            for h in places]
 
 
 def covariate_ranges(features: DataFrame, variables=CONTINUOUS_TERMS,

@@ -78,13 +78,7 @@ def extend_servicer_registry(raw: RawTables, registry_dir: str) -> DataFrame:
     candidates = parties.candidate_party_names(raw.fannie_performance, raw.fannie_acquisition,
                                                raw.freddie_origination)
     merged = parties.extend_registry(current, candidates)
-    try:
-        path = storage.write_new_version(merged, registry_dir)
-    except Exception:
-        # Another load committed the same merge concurrently; use its result.
-        path = storage.current_version_path(spark, registry_dir)
-        if path is None:
-            raise
+    path = storage.write_new_version(merged, registry_dir)
     return spark.read.schema(SERVICER_REGISTRY).parquet(path)
 
 
@@ -124,6 +118,12 @@ def _quarantine(raw: RawTables, agency: int) -> dict[str, DataFrame]:
     return out
 
 
+def write_quarantine(raw: RawTables, out_dir: str, agency: int) -> None:
+    """Store one agency's offending raw rows, one table per raw table, by rule."""
+    for table, rows in _quarantine(raw, agency).items():
+        storage.write_partitions(rows, f"{out_dir}/quarantine/{table}", ["rule"])
+
+
 def _blocked_batches(raw: RawTables, agency: int) -> list[str]:
     """Batches holding a loan number repeated with differing rows."""
     conflicts = quality.conflicting_duplicates(raw.fannie_acquisition, raw.freddie_origination)
@@ -141,8 +141,7 @@ def load_agency(raw: RawTables, out_dir: str, agency: int) -> DataFrame:
     row per batch and table with the rows now stored.
     """
     spark = raw.spark
-    for table, rows in _quarantine(raw, agency).items():
-        storage.write_partitions(rows, f"{out_dir}/quarantine/{table}", ["rule"])
+    write_quarantine(raw, out_dir, agency)
     blocked = _blocked_batches(raw, agency)
     registry = extend_servicer_registry(raw, f"{out_dir}/servicer_registry")
     idx = IndexTables(raw.house_price_quarters)
@@ -150,13 +149,15 @@ def load_agency(raw: RawTables, out_dir: str, agency: int) -> DataFrame:
         orig = raw.fannie_acquisition
         loans = warehouse.fannie_loans_table(orig, raw.fannie_performance, raw.harp_mapping,
                                              registry, idx, raw.market_rates, with_batch=True)
-        perf, rows_of = raw.fannie_performance, fannie_monthly_rows
+        perf = raw.fannie_performance.where(F.col("reporting_period").isNotNull())
+        rows_of = fannie_monthly_rows
         zero = warehouse.fannie_zero_balance_table(orig, perf)
     else:
         orig = raw.freddie_origination
-        loans = warehouse.freddie_loans_table(orig, raw.freddie_performance, registry, idx,
-                                              raw.market_rates, with_batch=True)
-        perf, rows_of = raw.freddie_performance, freddie_monthly_rows
+        perf = raw.freddie_performance.where(quality.freddie_period_is_valid())
+        rows_of = freddie_monthly_rows
+        loans = warehouse.freddie_loans_table(orig, perf, registry, idx, raw.market_rates,
+                                              with_batch=True)
         zero = warehouse.freddie_zero_balance_table(orig, perf)
     if blocked:
         loans = loans.where(~F.col("batch").isin(*blocked))

@@ -228,14 +228,13 @@ def defaults_by_msa(spark: SparkSession, root: str) -> DataFrame:
 # Parties, ids, HARP links, batches and raw-file checks
 
 def _registry(t: RawTables) -> DataFrame:
-    candidates = parties.candidate_party_names(t.fannie_performance, t.fannie_acquisition,
-                                               t.freddie_origination)
-    return parties.extend_registry(t.servicer_registry, candidates)
+    """The stored registry, after adding the names it lacks; ids given once never change."""
+    return jobs.extend_servicer_registry(
+        t, f"{storage.warehouse_dir(t.spark, t.root)}/servicer_registry")
 
 
 def extend_servicer_registry(spark: SparkSession, root: str) -> DataFrame:
-    t = _raw(spark, root)
-    return jobs.extend_servicer_registry(t, f"{storage.warehouse_dir(spark, root)}/servicer_registry")
+    return _registry(_raw(spark, root))
 
 
 def resolve_loan_parties(spark: SparkSession, root: str) -> DataFrame:
@@ -261,6 +260,8 @@ def batch_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_raw_files(spark: SparkSession, root: str) -> DataFrame:
     t = _raw(spark, root)
+    for agency in (conform.FANNIE, conform.FREDDIE):
+        jobs.write_quarantine(t, storage.warehouse_dir(spark, root), agency)
     return quality.validate_raw_files(t.fannie_acquisition, t.freddie_origination,
                                       t.fannie_performance, t.freddie_performance, t.harp_mapping)
 
@@ -430,7 +431,6 @@ def default_risk_report(spark: SparkSession, root: str, min_balance: float = 1e1
     by_msa = reports.defaults_by_msa(loans, CRISIS_VINTAGES)
     bucketed = reports.bucketed_default_rates(at_risk)
     features = materialize(survival.hazard_features(reports.loan_level_default_rates(hazard_rows)))
-    sample = survival.sample_loan_months(features)
     sections = {
         "vintage_report": reports.vintage_report(reports.default_rates_by_vintage(loans)),
         "state_map": geography.state_map_records(reports.defaults_by_state(loans, CRISIS_VINTAGES)),
@@ -441,12 +441,12 @@ def default_risk_report(spark: SparkSession, root: str, min_balance: float = 1e1
         "default_rate_by_month": reports.default_rate_by_month(_bucket_base(t, loans)),
     }
     try:
-        model = survival.cox_fit(sample)
+        model = survival.cox_fit(features)
         sections["model_summary"] = model.summary(spark)
-        sections["hazard_curves"] = survival.hazard_curves(model, survival.covariate_ranges(sample))
+        sections["hazard_curves"] = survival.hazard_curves(model, survival.covariate_ranges(features))
     except survival.CoxFitError as exc:
         # The report still carries every other section; the model's failure is
-        # itself reported (for example a sample with too few defaults).
+        # itself reported (for example too few defaults).
         sections["model_error"] = spark.createDataFrame([(str(exc),)], "message string")
     return jobs.default_risk_report(sections, f"{storage.warehouse_dir(spark, root)}/report")
 

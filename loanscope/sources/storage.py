@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,16 +60,23 @@ def write_new_version(df: DataFrame, base: str, fmt: str = "parquet", **options)
     """Write ``df`` as the next version of the table at ``base``; returns its path.
 
     The new folder number is above every folder present, committed or not,
-    so an interrupted earlier attempt is never reused.
+    so an interrupted earlier attempt is never reused. The rows are written to a
+    folder of their own and renamed when complete, so two jobs never share one.
     """
     spark = df.sparkSession
     taken = [int(m.group(1)) for m in (_VERSION.match(n) for n in list_names(spark, base)) if m]
-    path = f"{base}/version={(max(taken) + 1 if taken else 1):08d}"
+    number = max(taken) + 1 if taken else 1
+    written = f"{base}/_writing-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists").format(fmt)
     for k, v in options.items():
         writer = writer.option(k, v)
-    writer.save(path)
-    return path
+    writer.save(written)
+    fs, source, jvm = _fs(spark, written)
+    while True:  # another job may have taken the number while this one wrote
+        target = jvm.org.apache.hadoop.fs.Path(f"{base}/version={number:08d}")
+        if not fs.exists(target) and fs.rename(source, target):
+            return f"{base}/version={number:08d}"
+        number += 1
 
 
 def read_current(spark: SparkSession, base: str, schema=None) -> DataFrame | None:

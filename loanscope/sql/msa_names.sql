@@ -1,7 +1,7 @@
 -- msa_names: reference result in DuckDB SQL over the raw tables.
 WITH own AS (
     SELECT DISTINCT coalesce(msad_code, cbsa_code) AS msa,
-           CASE WHEN msad_code IS NOT NULL THEN msad_name ELSE cbsa_name END AS name
+           coalesce(msad_name, cbsa_name) AS name
     FROM county_crosswalk WHERE coalesce(msad_code, cbsa_code) IS NOT NULL
 )
 SELECT * FROM own

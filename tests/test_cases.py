@@ -232,6 +232,8 @@ def test_divided_metros(spark):
         {"cbsa_code": 100, "cbsa_name": "Big", "msad_code": 108, "msad_name": "West", "county": "B",
          "state_abbreviation": "CA", "state_fips": 6, "county_fips": 3}])
     assert geography.msa_names(cw).count() == 3
+    unnamed = cw.withColumn("msad_name", F.lit(None).cast("string"))
+    assert {r["name"] for r in geography.msa_names(unnamed).collect()} == {"Big"}
     assert geography.msa_county_mapping(cw).count() == 4
     by_msa = spark.createDataFrame([(100, 1, Decimal(5), 0.5), (104, 1, Decimal(7), 0.25)],
                                    "msa int, loan_count bigint, balance decimal(24,2), default_rate double")

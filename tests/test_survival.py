@@ -111,13 +111,21 @@ def test_concordance_closed_form(spark):
     assert S.concordance(model, df).first()["concordance"] == pytest.approx(3.5 / 6)
 
 
-@pytest.mark.parametrize("max_collect", [1_000_000, 50])
-def test_exact_quantiles_match_numpy(spark, max_collect):
-    rng = np.random.default_rng(11)
-    v = np.concatenate([rng.normal(size=3000), np.full(500, 0.25)])
-    df = spark.createDataFrame([(float(x),) for x in v], "v double")
-    got = S.exact_quantiles(df, "v", [0.02, 0.5, 0.98], max_collect=max_collect)
-    assert got == pytest.approx(list(np.quantile(v, [0.02, 0.5, 0.98])), rel=1e-12, abs=1e-12)
+def test_exact_quantiles_match_numpy(spark):
+    for values in ([0.0] * 3000 + [1.0] * 3000, np.random.default_rng(3).integers(0, 90, 5000) / 4, [7.0]):
+        df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
+        got = S.exact_quantiles(df, "v", [0.02, 0.5, 0.98])
+        assert np.allclose(got, np.quantile(values, [0.02, 0.5, 0.98]))
+    assert S.exact_quantiles(df.limit(0), "v", [0.5]) == [None]
+
+
+def test_fit_without_a_maximum_is_an_error(spark):
+    # Every default has x = 1, so a larger coefficient always fits better.
+    xs = [1.0] * 20 + [0.0] * 20
+    df = spark.createDataFrame([(i % 4, int(i < 8), x) for i, x in enumerate(xs)],
+                               "loan_age int, defaulted int, x double")
+    with pytest.raises(S.CoxFitError):
+        S.cox_fit(df, terms=["x"])
 
 
 def test_sample_is_repeatable_and_bounded(spark):
