@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 PAGE = 64
 TREE_VECTORS = 4096
 QUERY_BLOCK = 4096
+# Searches are short on data and long on work, so each gets a task up to this number.
+MAX_TASKS = 20_000
 
 
 class Page:
@@ -92,13 +94,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     queries = queries.select("vec_id", "vector").dropna()
     trees = max(1, round(vectors.count() / TREE_VECTORS))
     blocks = max(1, round(queries.count() / QUERY_BLOCK))
-    deal = F.xxhash64("vec_id")
+
+    # Keys of one type on both sides: equal numbers of other types go to other tasks.
+    def one_of(n: int) -> F.Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
 
     def every(n: int) -> F.Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    left = vectors.withColumn("tree", F.pmod(deal, F.lit(trees))).withColumn("block", every(blocks))
-    right = queries.withColumn("block", F.pmod(deal, F.lit(blocks))).withColumn("tree", every(trees))
+    def dealt(side: DataFrame, tree: F.Column, block: F.Column) -> DataFrame:
+        return side.select("*", tree.alias("tree")).select("*", block.alias("block"))
+
+    left = dealt(vectors, one_of(trees), every(blocks))
+    right = dealt(queries, every(trees), one_of(blocks))
 
     def answer(key: tuple, stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -110,6 +118,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 out += [(query_id, -i, s) for s, i in search(root, query, query_id, k)]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"], dtype="int64")
 
+    tasks = min(trees * blocks, MAX_TASKS)
+    left, right = (side.repartition(tasks, "tree", "block") for side in (left, right))
     found = left.groupBy("tree", "block").cogroup(right.groupBy("tree", "block")).applyInPandas(
         answer, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
