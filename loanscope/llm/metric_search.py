@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PAGE = 64
+PAGE = 256
 TREE_VECTORS = 4096
 QUERY_BLOCK = 4096
 # Searches are short on data and long on work, so each gets a task up to this number.
@@ -29,7 +29,7 @@ MAX_TASKS = 20_000
 class Page:
     """A node: a leaf holds vectors, an inner page other pages, each with its distance to ``centre``."""
 
-    __slots__ = ("centre", "radius", "distances", "pages", "ids", "vectors")
+    __slots__ = ("centre", "radius", "distances", "pages", "centres", "radii", "ids", "vectors")
 
     def __init__(self, centre: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                  random: np.random.Generator):
@@ -38,24 +38,27 @@ class Page:
         if len(ids) <= PAGE:
             self.ids, self.vectors, self.distances = ids, vectors, away
             return
+        parts = min(PAGE, 2 * -(-len(ids) // PAGE))
         if self.radius:
-            centres = vectors[random.choice(len(ids), PAGE // 2, replace=False)]
+            centres = vectors[random.choice(len(ids), parts, replace=False)]
             nearest = ((vectors ** 2).sum(axis=1)[:, None] - 2 * (vectors @ centres.T)
                        + (centres ** 2).sum(axis=1)).argmin(axis=1)
         else:  # equal vectors
             nearest = np.zeros(len(ids), int)
         if (nearest == nearest[0]).all():  # no centre parts them: by position
-            nearest = np.arange(len(ids)) * (PAGE // 2) // len(ids)
+            nearest = np.arange(len(ids)) * parts // len(ids)
         for i in np.unique(nearest):
             own = vectors[nearest == i]
             self.pages.append(Page(own[0], ids[nearest == i], own, random))
-        self.distances = np.sqrt([((p.centre - centre) ** 2).sum() for p in self.pages])
+        self.centres = np.stack([p.centre for p in self.pages])
+        self.radii = np.array([p.radius for p in self.pages])
+        self.distances = np.sqrt(((self.centres - centre) ** 2).sum(axis=1))
 
 
 def search(root: Page, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, int]]:
     """The ``k`` best (score, -id) of a tree for one query; ties go to the smaller id."""
     norm, order, best = float(np.sqrt((query ** 2).sum())) * (1 + 1e-9), count(), []
-    product = int(query @ root.centre)
+    product = float(query @ root.centre)
     todo = [(-(product + norm * root.radius), next(order), product, root)]
     while todo:
         bound, _, product, page = heapq.heappop(todo)
@@ -65,13 +68,17 @@ def search(root: Page, query: np.ndarray, own_id: int, k: int) -> list[tuple[int
         # What the parent's product and the stored distances allow at most.
         most = product + norm * page.distances + 1
         if page.pages:
-            for i in np.flatnonzero(most + norm * np.array([p.radius for p in page.pages]) >= least):
-                child = page.pages[i]
-                product = int(query @ child.centre)
-                heapq.heappush(todo, (-(product + norm * child.radius), next(order), product, child))
+            near = np.flatnonzero(most + norm * page.radii >= least)
+            products = page.centres[near] @ query
+            bounds = products + norm * page.radii[near]
+            for i, product, bound in zip(near.tolist(), products.tolist(), bounds.tolist()):
+                if bound + 1 >= least:
+                    heapq.heappush(todo, (-bound, next(order), product, page.pages[i]))
             continue
         near = np.flatnonzero(most >= least)
-        for score, vec_id in zip((page.vectors[near] @ query).tolist(), page.ids[near].tolist()):
+        scores = (page.vectors if len(near) == len(most) else page.vectors[near]) @ query
+        good = scores >= least
+        for score, vec_id in zip(scores[good].tolist(), page.ids[near][good].tolist()):
             if vec_id != own_id:
                 entry = (score, -vec_id)
                 if len(best) < k:
@@ -112,10 +119,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         out = []
         if len(stored) and len(asked):
             stored = stored.sort_values("vec_id")
-            data = np.stack(stored["vector"].to_list())
+            data, asks = np.stack(stored["vector"].to_list()), np.stack(asked["vector"].to_list())
+            # Products of floats are faster, and exact as long as sums stay below 2^53.
+            if data.shape[1] * float(np.abs(data).max()) * float(np.abs(asks).max()) < 2 ** 53:
+                data, asks = data.astype(float), asks.astype(float)
             root = Page(data[0], stored["vec_id"].to_numpy(), data, np.random.default_rng(0))
-            for query_id, query in zip(asked["vec_id"], asked["vector"]):
-                out += [(query_id, -i, s) for s, i in search(root, query, query_id, k)]
+            for query_id, query in zip(asked["vec_id"], asks):
+                out += [(query_id, -i, int(s)) for s, i in search(root, query, query_id, k)]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"], dtype="int64")
 
     tasks = min(trees * blocks, MAX_TASKS)
