@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.operators import conform, enrich, geography, history, hpi, parties, survival
-from loanscope.plans import jobs, warehouse
+from loanscope.plans import histories, jobs, warehouse
 from loanscope.plans import loans as loan_plans
 from loanscope.plans import reports
 from loanscope.session import materialize, shared_dir, tune
-from loanscope.sources import quality, storage
+from loanscope.sources import deliveries, quality, storage
 from loanscope.sources.raw import RawTables
 from loanscope.streaming import tables as streams
 
@@ -225,6 +225,21 @@ def defaults_by_msa(spark: SparkSession, root: str) -> DataFrame:
     return reports.defaults_by_msa(_loans(_raw(spark, root)), CRISIS_VINTAGES)
 
 
+# Loans over time
+
+def delinquency_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return histories.delinquency_transitions(_raw(spark, root))
+
+
+def vintage_loss_severity(spark: SparkSession, root: str) -> DataFrame:
+    return histories.vintage_loss_severity(_raw(spark, root))
+
+
+def default_rates_through_refinance(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return histories.default_rates_through_refinance(t, _loans(t))
+
+
 # Parties, ids, HARP links, batches and raw-file checks
 
 def _registry(t: RawTables) -> DataFrame:
@@ -266,6 +281,10 @@ def validate_raw_files(spark: SparkSession, root: str) -> DataFrame:
                                       t.fannie_performance, t.freddie_performance, t.harp_mapping)
 
 
+def raw_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.raw_file_round_trip(_raw(spark, root))
+
+
 # Stored tables
 
 def fannie_zero_balance_table(spark: SparkSession, root: str) -> DataFrame:
@@ -353,6 +372,10 @@ def cox_hazard_fit_breslow(spark: SparkSession, root: str) -> DataFrame:
     return _fit(_raw(spark, root), ties="breslow")[1].coefficients(spark)
 
 
+def hazard_model_by_agency(spark: SparkSession, root: str) -> DataFrame:
+    return histories.hazard_model_by_agency(_stored_features(_raw(spark, root)))
+
+
 def cox_model_summary(spark: SparkSession, root: str) -> DataFrame:
     return _fit(_raw(spark, root))[1].summary(spark)
 

@@ -65,3 +65,7 @@ class RawTables:
     @cached_property
     def servicer_registry(self) -> DataFrame:
         return self.table("servicer_registry")
+
+    @cached_property
+    def loan_file_lines(self) -> DataFrame:
+        return self.table("loan_file_lines")
