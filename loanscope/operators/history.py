@@ -174,12 +174,9 @@ def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
     values of the same loan exactly one month earlier, NULL when that month
     is absent (no forward filling across gaps).
 
-    No window is used. Every row is emitted twice, as the current row of
-    its month and as the previous row of the next month, and one
-    aggregation keyed by (loan, month) picks both the kept row and the kept
-    previous-month row. Map-side partial aggregation collapses copies
-    before the shuffle, and the (loan, month) key spreads even a loan with
-    an extreme number of rows over many tasks.
+    Copies collapse in each task before the shuffle. What is left has one row per
+    loan and month, so a window over the loan stays small however many rows the
+    loan had, and joins by loan number reuse its partitioning.
     """
     cols = [c for c in df.columns if c not in (LOAN, "date")]
     tie = F.xxhash64(*[F.col(c) for c in (row_columns or df.columns)])
@@ -193,25 +190,20 @@ def keep_one_row_per_month(df: DataFrame, status: str = "dq_status",
     filled = sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
     order += [filled.alias("_f"), tie.alias("_h")]
     payload = [c for c in cols if c not in {c for c, _ in ranked}]
-    row = F.struct(*order, *[F.col(c) for c in payload])
-    twice = df.select(LOAN, F.explode(F.array(
-        F.struct(F.col("date").alias("date"), F.lit(True).alias("current"), row.alias("row")),
-        F.struct(F.add_months(F.col("date"), 1).alias("date"), F.lit(False).alias("current"),
-                 row.alias("row")))).alias("_e"))
-    picked = twice.groupBy(LOAN, F.col("_e.date").alias("date")).agg(
-        F.max(F.when(F.col("_e.current"), F.col("_e.row"))).alias("_cur"),
-        F.max(F.when(~F.col("_e.current"), F.col("_e.row"))).alias("_prev"))
-
-    def value(side, c):
+    picked = df.groupBy(LOAN, "date").agg(
+        F.max(F.struct(*order, *[F.col(c) for c in payload])).alias("_row"))
+
+    def value(c):
         tag = dict(ranked).get(c)
         if tag is None:
-            return F.col(side).getField(c)
-        return F.when(F.col(side).getField(tag + "1"), F.col(side).getField(tag + "2"))
-
-    return picked.where(F.col("_cur").isNotNull()).select(
-        LOAN, "date", *[value("_cur", c).alias(c) for c in cols],
-        value("_prev", upb).alias("previous_upb"),
-        value("_prev", status).alias("previous_dq_status"))
+            return F.col("_row").getField(c)
+        return F.when(F.col("_row").getField(tag + "1"), F.col("_row").getField(tag + "2"))
+
+    months = picked.select(LOAN, "date", *[value(c).alias(c) for c in cols])
+    by_month = Window.partitionBy(LOAN).orderBy("date")
+    follows = F.add_months(F.lag("date").over(by_month), 1) == F.col("date")
+    return months.select("*", F.when(follows, F.lag(upb).over(by_month)).alias("previous_upb"),
+                         F.when(follows, F.lag(status).over(by_month)).alias("previous_dq_status"))
 
 
 def fannie_monthly_rows(perf: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanscope.functions.columns import register_sql_functions
 from loanscope.operators import conform, enrich, geography, history, hpi, parties, survival
 from loanscope.plans import histories, jobs, warehouse
 from loanscope.plans import loans as loan_plans
@@ -28,7 +29,7 @@ CRISIS_VINTAGES = (2005, 2006, 2007)
 
 
 def _raw(spark: SparkSession, root: str) -> RawTables:
-    tune(spark)
+    register_sql_functions(tune(spark))
     return RawTables(spark, root)
 
 

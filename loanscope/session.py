@@ -86,20 +86,13 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-_SIZE_CHECKS: dict[tuple[int, int], bool] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap for
-    lookup tables, and its answer is remembered per query plan. A larger
-    side is returned unhinted and joined by shuffle.
+    lookup tables. A larger side is returned unhinted and joined by shuffle.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def materialize(df: DataFrame) -> DataFrame:
