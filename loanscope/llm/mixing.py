@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.llm.line_quality import WORD_GAP
+from loanscope.llm.line_quality import SPACE
 from loanscope.llm.staging import staged
 
 # Labelled documents that the model learns from, at most about.
@@ -27,19 +27,28 @@ MAX_ROUNDS = 30
 TOLERANCE = 1e-4
 
 
-def _features(text: Column) -> Column:
-    """A text's distinct lower-case words, and three traits in steps of a tenth."""
-    words = F.split(F.lower(text), WORD_GAP)
+def with_features(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``tokens``, its number of words, and ``features`` in place of ``text``.
+
+    Features are the text's distinct lower-case words, and three traits in steps of a tenth.
+    """
+    text = F.coalesce("text", F.lit(""))
+    spaced = F.lower(text)
+    for gap in SPACE[1:]:
+        spaced = F.replace(spaced, F.lit(gap), F.lit(" "))  # splits at one character are cheap
     size = F.greatest(F.lit(1), F.length(text))
 
     def trait(name: str, part: Column) -> Column:
         return F.concat(F.lit(f" {name} "), F.least(F.lit(9), F.floor(10 * part)).cast("string"))
 
-    distinct = F.array_distinct(words)
-    return F.concat(distinct, F.array(
+    # Words and distinct words are columns of their own, so that each is computed once.
+    split = docs.withColumn("words", F.array_remove(F.split(spaced, " "), "")).withColumns({
+        "tokens": F.size("words").cast("bigint"), "distinct": F.array_distinct("words")})
+    return split.withColumn("features", F.concat("distinct", F.array(
         trait("symbols", F.regexp_count(text, F.lit("[#*$%&|<>!]")) * 2 / size),
         trait("capitals", F.regexp_count(text, F.lit("[A-Z]")) / size),
-        trait("new words", F.size(distinct) / F.size(words))))
+        trait("new words", F.size("distinct") / F.greatest(F.lit(1), "tokens"))))).drop(
+        "text", "words", "distinct")
 
 
 class DomainModel:
@@ -53,14 +62,14 @@ class DomainModel:
         share = min(1.0, max_labelled / max(1, labelled.count()))
         picked = labelled.where(
             F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) < math.ceil(10_000 * share))
-        known = staged(docs.select("doc_id", "text").join(picked, "doc_id").select(
-            "domain", _features(F.coalesce("text", F.lit(""))).alias("features")), "labelled")
+        known = staged(with_features(docs.select("doc_id", "text").join(picked, "doc_id")).select(
+            "domain", "features"), "labelled")
         totals = dict(known.groupBy("domain").count().collect())
         self.totals = [totals.get(d, 0) + 1 for d in domains]
         every = sum(self.totals)
-        counts = known.select("domain", F.explode("features").alias("feature")).groupBy(
+        counts = staged(known.select("domain", F.explode("features").alias("feature")).groupBy(
             "feature").agg(*(F.sum((F.col("domain") == d).cast("int")).alias(f"n{i}")
-                             for i, d in enumerate(domains)))
+                             for i, d in enumerate(domains))), "feature-counts")
         self.present: dict[str, list[float]] = {}
         for i, total in enumerate(self.totals):
             # How much surer a document's domain is for having the feature, over all documents.
@@ -121,8 +130,9 @@ class Mixture:
         domains, n = list(weights), len(weights)
         self.model = DomainModel(docs, labelled, domains)
         self.steps: list[list[float]] = []
-        self.scored = staged(docs.select("doc_id", self._tokens(), self.model.posteriors(
-            _features(F.coalesce("text", F.lit("")))).alias("posteriors")), "posteriors")
+        self.scored = staged(with_features(docs.select("doc_id", "text")).select(
+            "doc_id", "tokens", self.model.posteriors(F.col("features")).alias("posteriors")),
+            "posteriors")
         p, target, last = F.col("posteriors"), None, math.inf
         for _ in range(MAX_ROUNDS):
             free = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
@@ -146,18 +156,13 @@ class Mixture:
             overlap += np.eye(n) * (1e-6 * np.trace(overlap) + 1e-9)
             self.steps.append(np.linalg.solve(overlap, have - target).tolist())
 
-    @staticmethod
-    def _tokens() -> Column:
-        text = F.coalesce("text", F.lit(""))
-        return F.size(F.split(text, WORD_GAP)).cast("bigint").alias("tokens")
-
 
 def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
                    anchor: str | None = None) -> DataFrame:
     """How often to take each document so that domains get their share of the tokens.
 
     See ``Mixture`` for the arguments. Returns ``doc_id``, ``tokens``, ``posteriors`` and
-    ``rate`` (0 or more), one row per input row. A null text has one empty word;
+    ``rate`` (0 or more), one row per input row. A null text has no words;
     without any labels, all domains are equally likely. Other columns are ignored.
     """
     mixture = Mixture(docs, labelled, weights, anchor)
