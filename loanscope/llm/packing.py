@@ -22,13 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanscope.llm.staging import staged
-from loanscope.llm.tokens import WordCodec, limit_threads
+from loanscope.llm.tokens import limit_threads, worker_codec
 
 CAPACITY = 2048
 # Pieces of one length are numbered in so many independent groups.
 GROUPS = 256
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    """Token ids as 32-bit numbers, in the machine's (little-endian) order."""
+    return array("I", ids).tobytes()
+
+
 def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0,
            capacity: int = CAPACITY) -> DataFrame:
     """Cut every document's token ids, closed by ``end_id``, into pieces of ``capacity``.
@@ -37,12 +42,10 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 0,
     ``length`` and ``ids_crc32``, the checksum of the piece's ids as little-endian
     32-bit numbers. A null text counts as empty and holds the closing id alone.
     """
-    def packed(ids: list[int]) -> bytes:
-        return array("I", ids).tobytes()
-
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         limit_threads()
-        codec, close, step = WordCodec(tokenizer_file, packed), packed([end_id]), 4 * capacity
+        codec, close = worker_codec(tokenizer_file, packed_ids), packed_ids([end_id])
+        step = 4 * capacity
         for batch in batches:
             out = []
             for doc, (_, words) in zip(batch["doc_id"], codec.texts(batch["text"])):

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ CACHED_WORDS = 1 << 20
 
 
 class WordCodec:
-    """What ``measure`` gives for the token ids of single words, remembered per worker.
+    """What ``measure`` gives for the token ids of single words, remembered.
 
     ``tokenizer_file`` is a file of the ``tokenizers`` library whose tokenizer
     drops white space. The library itself encodes every new word, so special
@@ -60,6 +61,12 @@ class WordCodec:
                 yield len(t), map(self.known.__getitem__, words)
 
 
+@lru_cache(maxsize=1)
+def worker_codec(tokenizer_file: str, measure: Callable[[list[int]], object]) -> WordCodec:
+    """A codec that lives as long as the worker, so that its later tasks know the words of earlier ones."""
+    return WordCodec(tokenizer_file, measure)
+
+
 def limit_threads() -> None:
     """One thread per worker: Spark already runs one worker per core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
