@@ -9,6 +9,7 @@ simply be run again.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from loanscope.operators.history import (
     LOAN, PANEL_COLUMNS, fannie_monthly_rows, freddie_monthly_rows, keep_one_row_per_month,
 )
 from loanscope.plans import warehouse
-from loanscope.sources import quality, storage
+from loanscope.sources import lookups, quality, storage
 from loanscope.sources.raw import RawTables
 from loanscope.session import shared_dir
 from loanscope.sources.schemas import SERVICER_REGISTRY
@@ -119,9 +120,12 @@ def _quarantine(raw: RawTables, agency: int) -> dict[str, DataFrame]:
 
 
 def write_quarantine(raw: RawTables, out_dir: str, agency: int) -> None:
-    """Store one agency's offending raw rows, one table per raw table, by rule."""
+    """Store one agency's offending raw rows with their rule, one table per raw table.
+
+    Each is a new version, so rows that have been corrected since are not in it.
+    """
     for table, rows in _quarantine(raw, agency).items():
-        storage.write_partitions(rows, f"{out_dir}/quarantine/{table}", ["rule"])
+        storage.write_new_version(rows, f"{out_dir}/quarantine/{table}")
 
 
 def _blocked_batches(raw: RawTables, agency: int) -> list[str]:
@@ -137,10 +141,18 @@ def load_agency(raw: RawTables, out_dir: str, agency: int) -> DataFrame:
     Steps: quarantine rows that break the key rules; skip batches with
     conflicting duplicate loans; extend the party registry; build loans,
     monthly observations and zero-balance events; write them partitioned by
-    agency and batch, replacing only the partitions written. Returns one
-    row per batch and table with the rows now stored.
+    agency and batch, replacing only the partitions written. A batch that no longer
+    has rows for a table loses its old ones; skipped batches keep theirs. Returns one
+    row per loaded batch and table with the rows now stored.
     """
-    spark = raw.spark
+    spark, load_id = raw.spark, uuid.uuid4().hex
+
+    def store(rows: DataFrame, table: str, sort_col: str) -> None:
+        path, keys = f"{out_dir}/{table}", ["agency_id", "batch"]
+        storage.write_partitions(rows.withColumn("load_id", F.lit(load_id)), path, keys, [sort_col])
+        storage.clear_partitions(spark, path, keys, (F.col("agency_id") == agency) & (
+            F.col("load_id") != load_id) & ~F.col("batch").isin(blocked))
+
     write_quarantine(raw, out_dir, agency)
     blocked = _blocked_batches(raw, agency)
     registry = extend_servicer_registry(raw, f"{out_dir}/servicer_registry")
@@ -161,41 +173,60 @@ def load_agency(raw: RawTables, out_dir: str, agency: int) -> DataFrame:
         zero = warehouse.freddie_zero_balance_table(orig, perf)
     if blocked:
         loans = loans.where(~F.col("batch").isin(*blocked))
-    loans_path = f"{out_dir}/loans"
-    storage.write_partitions(loans, loans_path, ["agency_id", "batch"], ["loan_sequence_number"])
-    stored = (spark.read.parquet(loans_path).where(F.col("agency_id") == agency)
+    store(loans, "loans", LOAN)
+    stored = (spark.read.parquet(f"{out_dir}/loans").where(F.col("load_id") == load_id)
               .select(LOAN, "batch", "original_upb"))
-    if blocked:
-        stored = stored.where(~F.col("batch").isin(*blocked))
     panel = keep_one_row_per_month(rows_of(perf)).join(stored, LOAN, "inner")
     if agency == FREDDIE:
         panel = panel.withColumn("current_upb", F.coalesce("current_upb", "original_upb"))
     panel = panel.select(F.lit(agency).alias("agency_id"), "batch", *PANEL_COLUMNS)
-    storage.write_partitions(panel, f"{out_dir}/monthly_observations", ["agency_id", "batch"],
-                             ["date"])
+    store(panel, "monthly_observations", "date")
     zero = zero.join(stored.select(LOAN, "batch"), LOAN, "inner").select(
         F.lit(agency).alias("agency_id"), "batch", *[c for c, _ in warehouse.ZERO_BALANCE_COLUMNS])
-    storage.write_partitions(zero, f"{out_dir}/zero_balance_monthly_observations",
-                             ["agency_id", "batch"], ["date"])
-    return written_counts(spark, out_dir, agency, blocked)
+    store(zero, "zero_balance_monthly_observations", "date")
+    return written_counts(spark, out_dir, load_id)
 
 
-def written_counts(spark: SparkSession, out_dir: str, agency: int,
-                   skipped: list[str] = ()) -> DataFrame:
-    """Rows stored per batch and fact table for one agency."""
+def written_counts(spark: SparkSession, out_dir: str, load_id: str) -> DataFrame:
+    """Rows that one load stored per batch and fact table."""
     parts = []
     for table in FACT_TABLES:
         path = f"{out_dir}/{table}"
         if not storage.exists(spark, path):
             continue
-        df = spark.read.parquet(path).where(F.col("agency_id") == agency)
-        if skipped:
-            df = df.where(~F.col("batch").isin(*skipped))
+        df = spark.read.parquet(path).where(F.col("load_id") == load_id)
         parts.append(df.groupBy("batch").agg(F.count(F.lit(1)).alias("row_count"))
                      .select("batch", F.lit(table).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
 
 
+# Lookup tables
+
+def load_reference_files(raw: RawTables, out_dir: str) -> DataFrame:
+    """Store the lookup tables from their delivered text files and report what changed.
+
+    Market rates, the county crosswalk and the quarterly house prices become new
+    versions, in which a series whose file was not delivered keeps its present rows. The
+    monthly index values and the catalogue are rebuilt from the stored quarters. See
+    ``lookups.compare`` for the columns returned, one row per delivered file.
+    """
+    spark, reports, quarters = raw.spark, [], raw.house_price_quarters
+    for name in lookups.delivered_files(raw.reference_file_lines):
+        file = lookups.FILES[name]
+        rows = lookups.parse_file(raw.reference_file_lines, name)
+        if file.kind is None:
+            present = raw.table(file.table)
+            storage.write_new_version(rows, f"{out_dir}/{file.table}")
+        else:
+            present = raw.house_price_quarters.where(F.col("kind") == file.kind)
+            quarters = quarters.where(F.col("kind") != file.kind).unionByName(rows)
+        reports.append(lookups.compare(rows, present, name))
+    path = storage.write_new_version(quarters, f"{out_dir}/house_price_quarters")
+    build_house_price_index_files(spark.read.schema(quarters.schema).parquet(path),
+                                  f"{out_dir}/house_price_index")
+    return reduce(DataFrame.unionByName, reports, spark.createDataFrame([], lookups.REPORT))
+
+
 # Analysis tables
 
 def refresh_analysis_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:

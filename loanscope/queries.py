@@ -322,6 +322,11 @@ def load_freddie_quarters(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_agency(t, storage.warehouse_dir(spark, root), conform.FREDDIE)
 
 
+def load_reference_files(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.load_reference_files(_raw(spark, root),
+                                     f"{storage.warehouse_dir(spark, root)}/lookups")
+
+
 # Geography
 
 def msa_names(spark: SparkSession, root: str) -> DataFrame:

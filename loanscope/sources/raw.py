@@ -69,3 +69,7 @@ class RawTables:
     @cached_property
     def loan_file_lines(self) -> DataFrame:
         return self.table("loan_file_lines")
+
+    @cached_property
+    def reference_file_lines(self) -> DataFrame:
+        return self.table("reference_file_lines")

@@ -104,8 +104,8 @@ COUNTY_CROSSWALK = _schema(
 
 SERVICER_REGISTRY = _schema("id:int, name:text")
 
-# Lines of delivered loan text files.
-LOAN_FILE_LINES = _schema("source_file:text, line_number:long, line:text")
+# Lines of delivered text files.
+FILE_LINES = _schema("source_file:text, line_number:long, line:text")
 
 RAW_SCHEMAS = {
     "fannie_acquisition": FANNIE_ACQUISITION,
@@ -117,7 +117,8 @@ RAW_SCHEMAS = {
     "house_price_quarters": HOUSE_PRICE_QUARTERS,
     "county_crosswalk": COUNTY_CROSSWALK,
     "servicer_registry": SERVICER_REGISTRY,
-    "loan_file_lines": LOAN_FILE_LINES,
+    "loan_file_lines": FILE_LINES,
+    "reference_file_lines": FILE_LINES,
 }
 
 # Stored tables, in the column order of the shared data model.

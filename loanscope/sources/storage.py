@@ -16,7 +16,8 @@ import hashlib
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanscope.session import shared_dir
 
@@ -103,6 +104,22 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
      .partitionBy(*partition_cols).parquet(path))
 
 
+def clear_partitions(spark: SparkSession, path: str, partition_cols: list[str],
+                     stale: Column) -> None:
+    """Replace the partitions with ``stale`` rows by one row that is NULL but for its keys.
+
+    Overwriting can't leave a partition without any row. Readers that compare any other
+    column never see these rows.
+    """
+    table = spark.read.parquet(path)
+    keys = table.where(stale).select(*partition_cols).distinct().collect()  # names of partitions
+    if keys:
+        empty = spark.createDataFrame(keys, table.select(*partition_cols).schema)
+        write_partitions(empty.select(*(
+            F.col(f.name) if f.name in partition_cols else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in table.schema)), path, partition_cols)
+
+
 def warehouse_dir(spark: SparkSession, root: str) -> str:
     """The folder of tables built from the raw tables under ``root``.
 
