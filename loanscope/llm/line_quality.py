@@ -84,8 +84,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def line_table(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` and distinct normalised line, with the line's words.
 
-    ``body`` stands for the document's content: the smallest line hash, which
-    copies and near copies of a text share.
+    ``body`` is a hash of the row's whole text, which only exact copies share.
     """
     lines = F.transform(F.array_distinct(F.transform(
         F.split("text", "\n"), lambda x: F.lower(F.btrim(x, F.lit(SPACE))))),
@@ -93,15 +92,15 @@ def line_table(docs: DataFrame) -> DataFrame:
     return (docs.where("text is not null")
             .select(F.xxhash64("doc_id", "source", "text").alias("row"),
                     F.coalesce("source", F.lit("")).alias("source"),
-                    F.filter(lines, lambda x: x["size"] > 0).alias("lines"))
-            .select("row", "source", F.array_min("lines.line").alias("body"),
-                    F.explode("lines").alias("at")).select("row", "source", "body", "at.*"))
+                    F.xxhash64("text").alias("body"),
+                    F.explode(F.filter(lines, lambda x: x["size"] > 0)).alias("at"))
+            .select("row", "source", "body", "at.*"))
 
 
 def frequent_lines(lines: DataFrame) -> DataFrame:
     """``source`` and ``line`` of lines in too many documents of their source.
 
-    Copies of one text count as one document; a popular text is no boilerplate.
+    Exact copies of one text count as one document; a popular text is no boilerplate.
     """
     bodies = lines.groupBy("source", "line", "body").agg(F.lit(1).alias("one"))
     total = lines.groupBy("source", "body").agg(F.lit(1).alias("one")).groupBy("source").agg(
