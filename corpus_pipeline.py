@@ -17,7 +17,7 @@ from loanscope.llm.staging import staged
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the rules or consist of their source's boilerplate lines."""
+    """Drop documents that fail the rules, and their source's boilerplate lines from the others."""
     return line_quality.keep_good(docs)
 
 

@@ -111,19 +111,13 @@ def frequent_lines(lines: DataFrame) -> DataFrame:
         F.col("held") > MAX_SHARE * F.col("documents")).select("source", "line")
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Verdict on every row of ``docs`` (``doc_id``, ``text``, ``source``).
-
-    Returns ``doc_id``, ``row`` (a hash of the three columns), the counts of
-    ``text_statistics``, ``removed_share`` (share of the text in boilerplate lines) and
-    ``kept``. One row per input row; equal rows get equal verdicts. A null text has
-    no words and fails; rows without a source form one source. Other columns are
-    ignored.
-    """
+def _judged(docs: DataFrame) -> DataFrame:
+    """``judge`` and ``boilerplate``, the hashes of the row's boilerplate lines, null if none."""
     lines = line_table(docs)
     found = (lines.join(frequent_lines(lines), ["source", "line"])
              .groupBy("row", "line").agg(F.max("size").alias("size"))
-             .groupBy("row").agg(F.sum("size").alias("removed")))
+             .groupBy("row").agg(F.sum("size").alias("removed"),
+                                 F.collect_list("line").alias("boilerplate")))
     return (text_statistics(docs).join(found, "row", "left")
             .withColumn("removed_share", F.coalesce(
                 F.col("removed") / F.greatest(F.lit(1), F.col("word_chars") + F.col("n_words")),
@@ -132,11 +126,33 @@ def judge(docs: DataFrame) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= MAX_REMOVED)))
 
 
+def judge(docs: DataFrame) -> DataFrame:
+    """Verdict on every row of ``docs`` (``doc_id``, ``text``, ``source``).
+
+    Returns ``doc_id``, ``row`` (a hash of the three columns), the counts of
+    ``text_statistics``, ``removed_share`` (share of the text in boilerplate lines) and
+    ``kept``. One row per input row; equal rows get equal verdicts. A null text has
+    no words and fails; rows without a source form one source. Other columns are
+    ignored.
+    """
+    return _judged(docs).drop("boilerplate")
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns."""
+    """The rows of ``docs`` that pass, with all their columns, without boilerplate lines.
+
+    ``n_chars`` is set anew where lines are removed; all other rows stay as they are.
+    """
     # Stored before it is filtered: a filter would be pushed below the text functions
     # and compute them again for every word.
-    verdicts = staged(judge(docs).select(F.col("row").alias("_row"), "kept"), "verdicts")
-    good = verdicts.where("kept").select("_row")
+    verdicts = staged(_judged(docs).select(
+        F.col("row").alias("_row"), "kept", F.col("boilerplate").alias("_cut")), "verdicts")
+    good = verdicts.where("kept").groupBy("_row").agg(F.first("_cut").alias("_cut"))
+    own = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(
+        "_cut", F.xxhash64(F.lower(F.btrim(x, F.lit(SPACE)))))), "\n")
+    changed = {"text": F.when(F.col("_cut").isNotNull(), own).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("_cut").isNotNull(), F.length(own).cast(
+            docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
     return docs.withColumn("_row", F.xxhash64("doc_id", "source", "text")).join(
-        good, "_row", "left_semi").select(*docs.columns)
+        good, "_row").withColumns(changed).select(*docs.columns)
