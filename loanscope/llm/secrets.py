@@ -23,7 +23,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
+MIN_LENGTH = 12
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_LENGTH},}}")
+SEPARATORS = "+/_.=-"
 SYMBOLS = 66  # the candidates' characters and the end of a string
 
 # Labelled strings per kind, and documents they are looked for in.
@@ -46,19 +48,36 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def other_candidates(text: str, spans: list[tuple[int, int, int, str]]) -> Iterator[re.Match]:
-    """Candidate strings that overlap no span."""
-    ends = iter([*spans, (len(text) + 1, 0, 0, "")])
-    start, _, end, _ = next(ends)
+def other_candidates(text: str, spans: list[tuple[int, int, int, str]]
+                     ) -> Iterator[tuple[int, str, bool]]:
+    """Start and string of candidates outside all spans, and whether they are whole.
+
+    Of a candidate that overlaps spans, each part between them is one if it is long
+    enough without the character that separates it from a span.
+    """
+    at, done = 0, 0  # the next span, and the end of those before it
     for m in CANDIDATE.finditer(text):
-        clear = True
-        while start < m.end():
-            clear = clear and end <= m.start()
-            if end > m.end():
-                break
-            start, _, end, _ = next(ends)
-        if clear:
-            yield m
+        start, whole = m.start(), True
+        while at < len(spans) and spans[at][0] < m.end():
+            first, _, end, _ = spans[at]
+            if end > m.start():
+                if first > max(start, done):
+                    yield from _part(text, max(start, done), first, m.start(), m.end())
+                whole = False
+            done = max(done, end)
+            at += 1
+        if done <= m.start() and whole:
+            yield start, m[0], True
+        elif done < m.end():
+            yield from _part(text, max(start, done), m.end(), m.start(), m.end())
+
+
+def _part(text: str, start: int, end: int, first: int, last: int) -> Iterator[tuple[int, str, bool]]:
+    """The part from ``start`` to ``end`` of the candidate from ``first`` to ``last``."""
+    start += start > first and text[start] in SEPARATORS
+    end -= end < last and text[end - 1] in SEPARATORS
+    if end - start >= MIN_LENGTH:
+        yield start, text[start:end], False
 
 
 class Automaton:
@@ -154,7 +173,8 @@ def learn_formats(docs: DataFrame, max_documents: int = MAX_DOCUMENTS,
             for text in batch["text"]:
                 spans = pattern_spans(text or "")
                 found += [(KINDS[kind], secret) for _, kind, _, secret in spans]
-                found += [("plain", m[0]) for m in other_candidates(text or "", spans)]
+                # What stands right beside a credential may well be another one.
+                found += [("plain", s) for _, s, whole in other_candidates(text or "", spans) if whole]
             yield pd.DataFrame(found, columns=["kind", "string"], dtype=str)
 
     labelled = (docs.select("text").sample(share, seed=1)
@@ -175,10 +195,10 @@ def all_spans(text: str, formats: dict[str, Automaton]) -> list[tuple[int, int,
     plain = formats.get("plain")
     secret = [a for kind, a in formats.items() if kind != "plain"]
     if plain and secret:
-        for m in other_candidates(text, spans):
-            least = plain.log_likelihood(m[0]) + MIN_LOG_RATIO
-            if least < 0 and any(a.log_likelihood(m[0]) > least for a in secret):
-                found.append((m.start(), 3, m.end()))
+        for start, string, _ in other_candidates(text, spans):
+            least = plain.log_likelihood(string) + MIN_LOG_RATIO
+            if least < 0 and any(a.log_likelihood(string) > least for a in secret):
+                found.append((start, 3, start + len(string)))
     return sorted(found)
 
 
