@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanscope.llm.staging import staged
+
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
@@ -28,7 +30,7 @@ CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_LENGTH},}}")
 SEPARATORS = "+/_.=-"
 SYMBOLS = 66  # the candidates' characters and the end of a string
 
-# Labelled strings per kind, and documents they are looked for in.
+# Strings that an automaton learns from, and documents in which ordinary ones are looked for.
 MAX_LABELLED = 2000
 MAX_DOCUMENTS = 20_000
 # Confidence with which two states must differ to stay apart.
@@ -162,23 +164,25 @@ def learn_formats(docs: DataFrame, max_documents: int = MAX_DOCUMENTS,
                   max_labelled: int = MAX_LABELLED) -> dict[str, Automaton]:
     """Infer one automaton per kind of credential and one, ``plain``, of other strings.
 
-    The examples come from a random sample of about ``max_documents`` rows, at most
-    ``max_labelled`` strings of each kind. A kind without examples has no automaton.
+    Credentials are looked for in all rows, ordinary strings in a random sample of about
+    ``max_documents``. At most ``max_labelled`` distinct strings of each kind are used. A
+    kind without examples has no automaton.
     """
     share = min(1.0, max_documents / max(1, docs.count()))
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for text in batch["text"]:
+            for text, sampled in zip(batch["text"], batch["sampled"]):
                 spans = pattern_spans(text or "")
                 found += [(KINDS[kind], secret) for _, kind, _, secret in spans]
-                # What stands right beside a credential may well be another one.
-                found += [("plain", s) for _, s, whole in other_candidates(text or "", spans) if whole]
+                if sampled:  # what stands right beside a credential may well be another one
+                    found += [("plain", s) for _, s, whole in other_candidates(text or "", spans)
+                              if whole]
             yield pd.DataFrame(found, columns=["kind", "string"], dtype=str)
 
-    labelled = (docs.select("text").sample(share, seed=1)
-                .mapInPandas(examples, "kind string, string string").distinct())
+    labelled = staged(docs.select("text", (F.rand(1) < share).alias("sampled")).mapInPandas(
+        examples, "kind string, string string").distinct(), "credentials")
     strings = defaultdict(list)
     for kind in (*KINDS[:3], "plain"):
         rows = (labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("string"))
