@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from loanscope.llm.staging import staged
 
-# Branches of less importance go; a host needs this many pages to tell.
+# Branches of less importance go; a host needs this many different pages to tell.
 MIN_IMPORTANCE = 0.2
 MIN_PAGES = 5
 
@@ -124,24 +124,25 @@ def site_trees(pages: DataFrame) -> DataFrame:
     """The merged tree of each host: ``host``, ``path``, ``pages`` and ``importance``.
 
     Importance is the mean entropy, from 0 to 1, of a branch's presentation and its
-    content over the host's pages. Counts are summed per task before any shuffle,
-    so one host may hold most pages.
+    content over the host's different pages; copies of a page count once. Counts are
+    summed per task before they go to a host's path, so one host may hold most pages.
     """
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for host, page in zip(batch["host"], batch["html"]):
                 own: dict[int, list[str]] = {}
+                copy = xxh64_intdigest(page) >> 1
                 for b in walk(page)[0]:
                     both = own.setdefault(b.path, ["", ""])
                     both[0] += " ".join(b.children) + "|"
                     both[1] += "".join(b.parts)
-                out += [(host, path, kind, xxh64_intdigest(value) >> 1)
+                out += [(host, path, kind, xxh64_intdigest(value) >> 1, copy)
                         for path, both in own.items() for kind, value in enumerate(both)]
-            yield pd.DataFrame(out, columns=["host", "path", "kind", "value"])
+            yield pd.DataFrame(out, columns=["host", "path", "kind", "value", "copy"])
 
     seen = pages.where("html is not null and host is not null").select("host", "html").mapInPandas(
-        features, "host string, path bigint, kind int, value bigint")
+        features, "host string, path bigint, kind int, value bigint, copy bigint").distinct()
     n = F.col("n")
     entropy = F.log("pages") - F.col("spread") / F.col("pages")
     return (seen.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
@@ -157,7 +158,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Returns ``page_id``, ``url`` and ``text``, one row per input row; other columns are
     ignored. A null page or one without content gives an empty text. Without a url,
-    or on a host of fewer than ``MIN_PAGES`` pages, only declared noise is removed.
+    or on a host of fewer than ``MIN_PAGES`` different pages, only declared noise is removed.
     """
     pages = pages.select("page_id", "url", "html", F.lower(
         F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)).alias("host"))
