@@ -39,6 +39,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 CONTAINERS = {"div", "section", "ul", "ol", "dl", "table", "center", "figure", "details"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "html", "body", "main"}
 # Parts that pages declare as something else than content, by tag or by a word of their name.
+# A name doesn't count if the part holds the page's heading, main part or article.
 NOISE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
 NOISE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb",
                "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus",
@@ -50,20 +51,58 @@ NOISE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
 class Branch:
     """One element of a page: its path of tags and names, its child tags and its own text."""
 
-    __slots__ = ("tag", "path", "noise", "region", "children", "parts", "container")
+    __slots__ = ("tag", "path", "parent", "barred", "named", "noise", "region", "children", "parts",
+                 "container")
 
-    def __init__(self, tag: str, names: str, parent: Branch | None):
+    def __init__(self, tag: str, names: str, parent: Branch | None, dropped: frozenset[int]):
         words = set(re.split(r"[^a-z0-9]+", names))
         self.tag = tag
+        self.parent = parent
         self.path = xxh64_intdigest(f"{tag}.{names}", parent.path if parent else 0) >> 1
-        self.noise = bool(parent and parent.noise) or tag in NOISE_TAGS or (
-            tag not in HEADINGS and not words.isdisjoint(NOISE_NAMES))
-        self.region = parent.region if parent else 0
-        if not self.noise and tag in ("article", "main"):
-            self.region = max(self.region, 2 if tag == "article" else 1)
+        self.barred = bool(parent and parent.barred) or tag in NOISE_TAGS or self.path in dropped
+        self.named = tag not in HEADINGS and not words.isdisjoint(NOISE_NAMES)
         self.container = tag in CONTAINERS
         self.children: list[str] = []
         self.parts: list[str] = []
+        self.settle()
+
+    def settle(self) -> None:
+        """Set ``noise`` and ``region`` by the element itself and what it lies in."""
+        up = self.parent
+        self.noise = self.barred or self.named or bool(up and up.noise)
+        self.region = up.region if up else 0
+        if not self.noise and self.tag in ("article", "main"):
+            self.region = max(self.region, 2 if self.tag == "article" else 1)
+
+
+def keep_centre(elements: list[Branch], texts: list[tuple[Branch, str]]) -> None:
+    """Let no name alone hide the heading, the main part or the article of a page.
+
+    Articles in named parts may also be comments or teasers. They count if the page
+    shows no other article and less text than they hold; if named so themselves, only
+    if it shows no text at all.
+    """
+    def free(found: list[Branch]) -> None:
+        for branch in found:
+            while branch:
+                branch.named = False
+                branch = branch.parent
+        for branch in elements if found else ():
+            branch.settle()
+
+    free([b for b in elements if b.noise and not b.barred and b.tag in ("h1", "main")])
+    articles = [b for b in elements if b.tag == "article" and not b.barred]
+    if not articles or not all(b.noise for b in articles):
+        return
+    shown = sum(len(part.strip()) for branch, part in texts if not branch.noise)
+    hidden = [b for b in articles if not b.named] or ([] if shown else articles)
+    inside, held = set(hidden), 0
+    for branch, part in texts if hidden else ():
+        while branch and branch not in inside:
+            branch = branch.parent
+        held += len(part.strip()) if branch else 0
+    if held > shown:
+        free(hidden)
 
 
 def walk(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[Branch], list[tuple]]:
@@ -72,7 +111,7 @@ def walk(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[Branch]
     Texts in noise or in ``dropped`` branches are left out. Region 2 lies in an
     article, 1 in the main part, 0 elsewhere. Tags that end blocks give a space.
     """
-    stack, branches, texts, at, end = [Branch("", "", None)], [], [], 0, len(page)
+    stack, elements, texts, at, end = [Branch("", "", None, dropped)], [], [], 0, len(page)
 
     def text(a: int, b: int) -> None:
         if b > a:
@@ -80,8 +119,8 @@ def walk(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[Branch]
             for branch in stack:
                 if branch.container:
                     branch.parts.append(part)
-            if not top.noise:
-                texts.append((top.region, part))
+            if not top.barred:
+                texts.append((top, part))
 
     while m := MARKUP.search(page, at):
         text(at, m.start())
@@ -89,7 +128,7 @@ def walk(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[Branch]
         if not tag:
             continue
         if tag not in INLINE:
-            texts.append((stack[-1].region, " "))
+            texts.append((stack[-1], " "))
         if m[1]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
             if depth:
@@ -104,13 +143,13 @@ def walk(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[Branch]
                     del stack[depth:]
             names = " ".join(x.strip("\"'").lower() for x in NAMES.findall(m[3]))
             stack[-1].children.append(tag)
-            branch = Branch(tag, names, stack[-1])
-            branch.noise |= branch.path in dropped
-            if branch.container:
-                branches.append(branch)
-            stack.append(branch)
+            stack.append(Branch(tag, names, stack[-1], dropped))
+            elements.append(stack[-1])
     text(at, end)
-    return branches, texts
+    if any(b.noise and not b.barred and b.tag in ("h1", "main", "article") for b in elements):
+        keep_centre(elements, texts)
+    return [b for b in elements if b.container], [
+        (b.region, part) for b, part in texts if not b.noise or part == " "]
 
 
 def main_text(page: str | None, dropped: frozenset[int] = frozenset()) -> str:
