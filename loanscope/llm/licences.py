@@ -42,6 +42,7 @@ MAX_DOCUMENTS = 2000
 VARIANTS = 60
 MIN_OVERLAP = 0.6
 WORD = re.compile(r"[a-z0-9]+(?:[.+-][a-z0-9]+)*")
+LONGEST = max(len(WORD.findall(n.lower())) for notices in NOTICES.values() for n in notices)
 
 
 def features(paragraph: str) -> set[str]:
@@ -114,11 +115,63 @@ class Classifier:
         return (FAMILIES[best] if sure else "unknown"), float(chances[best])
 
 
+    def overlap(self, paragraph: str) -> float:
+        """The largest share of a notice that the paragraph contains."""
+        own = features(paragraph)
+        return max(len(own & n) / len(n) for notices in self.notices.values() for n in notices)
+
+    def find(self, text: str) -> dict[int, tuple[str, float]]:
+        """First line, family and confidence of every notice, be it one line or wrapped.
+
+        Neighbouring lines are joined where that gives more of a notice than each line
+        alone. Marks of comments are no words, and a line without words ends a paragraph.
+        """
+        lines = text.split("\n")
+        found = {i: f for i, line in enumerate(lines) if (f := self.family(line))}
+        if len(lines) == 1 or self.confirmed(text) is None:  # no part holds more than the whole
+            return found
+        sizes = [len(WORD.findall(line.lower())) for line in lines]
+
+        def stop(start: int) -> int:
+            """End of the lines in which a notice that begins in line ``start`` ends."""
+            end, n = start + 1, 0
+            while end < len(lines) and n < LONGEST and sizes[end] and not sure(end):
+                n += sizes[end]
+                end += 1
+            return end
+
+        def sure(i: int) -> bool:
+            return i in found and found[i][0] != "unknown"
+
+        at = 0
+        while at < len(lines):
+            start, at = at, at + 1
+            end = stop(start)
+            if not sizes[start] or end == start + 1:
+                continue
+            share = self.overlap(" ".join(lines[start:end]))
+            if share < MIN_OVERLAP:
+                continue
+            if not sure(start):  # the notice may begin in a later line
+                shares = {i: self.overlap(" ".join(lines[i:stop(i)])) for i in range(start, end)}
+                start = max(shares, key=lambda i: (shares[i], i))
+                share, end = shares[start], stop(start)
+            while end > start + 1 and self.overlap(" ".join(lines[start:end - 1])) >= share:
+                end -= 1
+            whole = self.family(" ".join(lines[start:end]))
+            if end > start + 1 and whole and whole[0] != "unknown":
+                for i in range(start, end):
+                    found.pop(i, None)
+                found[start] = whole
+                at = end
+        return dict(sorted(found.items()))
+
+
 def scan(docs: DataFrame) -> DataFrame:
-    """Licence notices in every row's whole text, paragraph (line) by paragraph.
+    """Licence notices in every row's whole text, in single lines and wrapped over several.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id`` and
-    ``notices``, an array of (``line`` from 0, ``family``, ``confidence``), one row per input
+    ``notices``, an array of (first ``line`` from 0, ``family``, ``confidence``), one row per input
     row. A null or empty text has none; an empty table gives an empty result.
     """
     share = min(1.0, MAX_DOCUMENTS / max(1, docs.count()))
@@ -130,10 +183,8 @@ def scan(docs: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for text in batch["text"]:
-                found = ((i, model.value.family(p)) for i, p in enumerate((text or "").split("\n")))
-                out.append([{"line": i, "family": f[0], "confidence": f[1]} for i, f in found if f])
+            out = [[{"line": i, "family": f[0], "confidence": f[1]}
+                    for i, f in model.value.find(text or "").items()] for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "notices": out})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
