@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanscope.llm import (
     katz,
+    leaks,
     licences,
     line_quality,
     metric_search,
@@ -18,6 +19,7 @@ from loanscope.llm import (
     simhash,
     site_text,
     tokens,
+    whitening,
 )
 from loanscope.session import tune
 
@@ -99,3 +101,29 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, learned from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     return katz.score(_table(spark, folder, "documents"), held_out)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat ten words of a benchmark item, and the items' digest."""
+    found = leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"),
+                        F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions of largest variance, scaled to unit variance."""
+    vectors = metric_search.whole_numbers(_table(spark, folder, "embeddings"), scale=256)
+    model, distinct = whitening.fit(vectors, 4)
+    error = whitening.identity_error(distinct, model)
+    sums = F.lit(model.sums.tolist()).cast("array<bigint>")
+    away = F.zip_with("vector", sums, lambda x, s: F.coalesce(x, F.lit(0)) * model.n - s)
+    explained = F.lit((model.variances / (model.total_variance or 1)).tolist()).cast("array<double>")
+    return whitening.transform(vectors, model).select(
+        "vec_id", F.lit(model.n).cast("bigint").alias("n"),
+        F.aggregate(away, F.lit(0).cast("bigint"), lambda n, d: n + d * d).alias("deviation"),
+        F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
