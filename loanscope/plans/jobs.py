@@ -9,7 +9,6 @@ simply be run again.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +16,19 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.columns import FANNIE, FREDDIE
 from loanscope.operators import geography, hpi, parties, survival
+from loanscope.operators.conform import batch_of
 from loanscope.operators.history import (
-    LOAN, PANEL_COLUMNS, fannie_monthly_rows, freddie_monthly_rows, keep_one_row_per_month,
+    LOAN, fannie_monthly_rows, freddie_monthly_rows, keep_one_row_per_month,
 )
 from loanscope.plans import warehouse
-from loanscope.sources import lookups, quality, storage
+from loanscope.sources import deliveries, lookups, quality, storage
+from loanscope.sources.loan_store import LoanStore
 from loanscope.sources.raw import RawTables
 from loanscope.session import shared_dir
 from loanscope.sources.schemas import SERVICER_REGISTRY
 
-FACT_TABLES = ("loans", "monthly_observations", "zero_balance_monthly_observations")
+# The batch of loans whose file names no quarter.
+UNNAMED_BATCH = "OTHER"
 
 
 class IndexTables:
@@ -70,15 +72,15 @@ def extend_servicer_registry(raw: RawTables, registry_dir: str) -> DataFrame:
     The current registry is the latest stored version, or the given
     ``servicer_registry`` table before the first run. The merged registry is
     written to a new location first; readers switch to it only once the
-    write has committed.
+    write has committed. Without new names nothing is written.
     """
     spark = raw.spark
-    current = storage.read_current(spark, registry_dir, SERVICER_REGISTRY)
-    if current is None:
-        current = raw.servicer_registry
+    stored = storage.read_current(spark, registry_dir, SERVICER_REGISTRY)
     candidates = parties.candidate_party_names(raw.fannie_performance, raw.fannie_acquisition,
                                                raw.freddie_origination)
-    merged = parties.extend_registry(current, candidates)
+    if stored is not None and candidates.join(stored, "name", "left_anti").isEmpty():
+        return stored
+    merged = parties.extend_registry(raw.servicer_registry if stored is None else stored, candidates)
     path = storage.write_new_version(merged, registry_dir)
     return spark.read.schema(SERVICER_REGISTRY).parquet(path)
 
@@ -135,24 +137,16 @@ def _blocked_batches(raw: RawTables, agency: int) -> list[str]:
     return sorted(r["batch"] for r in rows if r["batch"] is not None)
 
 
-def load_agency(raw: RawTables, out_dir: str, agency: int) -> DataFrame:
-    """Load every batch of one agency into the three partitioned fact tables.
+def load_agency(raw: RawTables, out_dir: str, agency: int, replace_all: bool = False) -> DataFrame:
+    """Load every batch of one agency into the store of loans under ``out_dir``.
 
-    Steps: quarantine rows that break the key rules; skip batches with
-    conflicting duplicate loans; extend the party registry; build loans,
-    monthly observations and zero-balance events; write them partitioned by
-    agency and batch, replacing only the partitions written. A batch that no longer
-    has rows for a table loses its old ones; skipped batches keep theirs. Returns one
-    row per loaded batch and table with the rows now stored.
+    Steps: quarantine rows that break the key rules; skip batches with conflicting
+    duplicate loans; extend the party registry; build loans, monthly observations and
+    zero-balance events; and replace the stored rows of all loaded batches at once.
+    Other batches keep theirs, unless ``replace_all`` asks for a store of these batches
+    alone. Returns one row per loaded batch and table with the rows now stored.
     """
-    spark, load_id = raw.spark, uuid.uuid4().hex
-
-    def store(rows: DataFrame, table: str, sort_col: str) -> None:
-        path, keys = f"{out_dir}/{table}", ["agency_id", "batch"]
-        storage.write_partitions(rows.withColumn("load_id", F.lit(load_id)), path, keys, [sort_col])
-        storage.clear_partitions(spark, path, keys, (F.col("agency_id") == agency) & (
-            F.col("load_id") != load_id) & ~F.col("batch").isin(blocked))
-
+    store = LoanStore(raw.spark, out_dir)
     write_quarantine(raw, out_dir, agency)
     blocked = _blocked_batches(raw, agency)
     registry = extend_servicer_registry(raw, f"{out_dir}/servicer_registry")
@@ -171,33 +165,57 @@ def load_agency(raw: RawTables, out_dir: str, agency: int) -> DataFrame:
         loans = warehouse.freddie_loans_table(orig, perf, registry, idx, raw.market_rates,
                                               with_batch=True)
         zero = warehouse.freddie_zero_balance_table(orig, perf)
-    if blocked:
-        loans = loans.where(~F.col("batch").isin(*blocked))
-    store(loans, "loans", LOAN)
-    stored = (spark.read.parquet(f"{out_dir}/loans").where(F.col("load_id") == load_id)
-              .select(LOAN, "batch", "original_upb"))
+    named = F.coalesce("batch", F.lit(UNNAMED_BATCH))
+    batches = [r["batch"] for r in orig.select(batch_of().alias("batch")).select(
+        named.alias("batch")).distinct().collect() if r["batch"] not in blocked]
+    folders = {"loans": store.write(loans.withColumn("batch", named).where(
+        F.col("batch").isin(batches)), "loans")}
+    stored = store.read(folders["loans"], "loans").select(
+        "loan_id", "agency_id", "batch", LOAN, "original_upb")
+    _check_loan_ids(stored)
     panel = keep_one_row_per_month(rows_of(perf)).join(stored, LOAN, "inner")
     if agency == FREDDIE:
         panel = panel.withColumn("current_upb", F.coalesce("current_upb", "original_upb"))
-    panel = panel.select(F.lit(agency).alias("agency_id"), "batch", *PANEL_COLUMNS)
-    store(panel, "monthly_observations", "date")
-    zero = zero.join(stored.select(LOAN, "batch"), LOAN, "inner").select(
-        F.lit(agency).alias("agency_id"), "batch", *[c for c, _ in warehouse.ZERO_BALANCE_COLUMNS])
-    store(zero, "zero_balance_monthly_observations", "date")
-    return written_counts(spark, out_dir, load_id)
-
-
-def written_counts(spark: SparkSession, out_dir: str, load_id: str) -> DataFrame:
-    """Rows that one load stored per batch and fact table."""
-    parts = []
-    for table in FACT_TABLES:
-        path = f"{out_dir}/{table}"
-        if not storage.exists(spark, path):
-            continue
-        df = spark.read.parquet(path).where(F.col("load_id") == load_id)
-        parts.append(df.groupBy("batch").agg(F.count(F.lit(1)).alias("row_count"))
-                     .select("batch", F.lit(table).alias("table_name"), "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+    folders["monthly_observations"] = store.write(panel, "monthly_observations")
+    folders["zero_balance_monthly_observations"] = store.write(
+        zero.join(stored.drop("original_upb"), LOAN, "inner"), "zero_balance_monthly_observations")
+    written = store.commit(agency, folders, None if replace_all else batches)
+    return raw.spark.createDataFrame([(p.batch, p.table_name, p.row_count) for p in written],
+                                     "batch string, table_name string, row_count bigint")
+
+
+def _check_loan_ids(loans: DataFrame) -> None:
+    """Stop if two loans share an id, as months are joined to their loans by it."""
+    numbers = loans.groupBy("loan_id").agg(F.min(LOAN).alias("one"), F.max(LOAN).alias("other"))
+    clash = numbers.where("one != other").first()
+    if clash:
+        raise ValueError(f"loans {clash['one']} and {clash['other']} have the same id")
+
+
+def load_text_delivery(raw: RawTables, out_dir: str) -> DataFrame:
+    """Load delivered loan text files on top of the store under ``out_dir``.
+
+    A batch with an origination file among ``loan_file_lines`` is loaded from its files
+    alone, by the rules of ``load_agency``, and takes the place of the stored batch. Lines
+    that can't be read go to the quarantine with file and line number. Returns the
+    state afterwards, one row per agency, batch and table with rows; ``action`` says
+    whether the batch was 'added', 'replaced' or 'kept'.
+    """
+    before = {(p.agency_id, p.batch) for p in LoanStore(raw.spark, out_dir).parts()
+              if p.table_name == "loans"}
+    files = deliveries.DeliveredFiles(raw)
+    storage.write_new_version(files.bad_lines, f"{out_dir}/quarantine/loan_file_lines")
+    delivered = set()
+    for agency, orig in ((FANNIE, files.fannie_acquisition), (FREDDIE, files.freddie_origination)):
+        if not orig.isEmpty():
+            delivered |= {(agency, r["batch"]) for r in load_agency(files, out_dir, agency).collect()}
+    rows = []
+    for p in LoanStore(raw.spark, out_dir).parts():
+        key = (p.agency_id, p.batch)
+        action = "kept" if key not in delivered else "replaced" if key in before else "added"
+        rows.append((*key, p.table_name, p.row_count, action))
+    return raw.spark.createDataFrame(
+        rows, "agency_id int, batch string, table_name string, row_count bigint, action string")
 
 
 # Lookup tables

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.columns import register_sql_functions
 from loanscope.operators import conform, enrich, geography, history, hpi, parties, survival
-from loanscope.plans import histories, jobs, warehouse
+from loanscope.plans import database, histories, jobs, warehouse
 from loanscope.plans import loans as loan_plans
 from loanscope.plans import reports
 from loanscope.session import materialize, shared_dir, tune
@@ -322,6 +322,25 @@ def load_freddie_quarters(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_agency(t, storage.warehouse_dir(spark, root), conform.FREDDIE)
 
 
+def load_text_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Load both agencies, then the delivered text files on top."""
+    t, out = _raw(spark, root), f"{storage.warehouse_dir(spark, root)}/delivery"
+    for agency in (conform.FANNIE, conform.FREDDIE):
+        jobs.load_agency(t, out, agency, replace_all=True)
+    return jobs.load_text_delivery(t, out)
+
+
+# The dates and vintages of the analysis tables of a loan database.
+REPORT_OPTIONS = {"bucket_dates": BUCKET_REPORT_DATES, "hazard_dates": HAZARD_DATES,
+                  "bucketed_dates": BUCKETED_DATES, "vintages": CRISIS_VINTAGES}
+
+
+def build_loan_database(spark: SparkSession, root: str) -> DataFrame:
+    """Build the database from the raw tables alone, and make it the session's current one."""
+    return database.build_loan_database(
+        _raw(spark, root), f"{storage.warehouse_dir(spark, root)}/database", **REPORT_OPTIONS)
+
+
 def load_reference_files(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_reference_files(_raw(spark, root),
                                      f"{storage.warehouse_dir(spark, root)}/lookups")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructType
 
-from loanscope.operators.conform import is_harp_file
+from loanscope.operators.conform import batch_of, is_harp_file
 from loanscope.operators.history import LOAN
+from loanscope.session import materialize
 from loanscope.sources.raw import RawTables
 from loanscope.sources.schemas import RAW_SCHEMAS
 
@@ -73,6 +74,41 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
                         *(value.alias(f.name) for value, f in zip(values, fields)))
 
 
+class DeliveredFiles(RawTables):
+    """The loan tables that delivered text files hold, read in place of those of ``raw``.
+
+    Lines repeated in a batch count once. Monthly lines count only for loans in the
+    origination file of their own batch. The pre-HARP links are those of the delivered
+    mapping file, if there is one. Lookup tables are those of ``raw``.
+    """
+
+    def __init__(self, raw: RawTables):
+        super().__init__(raw.spark, raw.root)
+        self.house_price_quarters, self.market_rates = raw.house_price_quarters, raw.market_rates
+        self.servicer_registry = raw.servicer_registry
+        lines = {table: materialize(parse_lines(raw.loan_file_lines, table)) for table in LOAN_FILE_TABLES}
+        self.bad_lines = reduce(DataFrame.unionByName, (
+            parsed.where("bad").select("source_file", "line_number", "line") for parsed in lines.values()))
+
+        def rows(table: str) -> DataFrame:
+            return lines[table].where("not bad").drop("line_number", "line", "bad").distinct()
+
+        def months(table: str) -> DataFrame:
+            own = rows(ORIGINATIONS[table]).select(LOAN, batch_of().alias("_batch")).distinct()
+            found = rows(table).withColumn("_batch", batch_of()).join(own, [LOAN, "_batch"], "left_semi")
+            return found.select(*_layout(table).names)
+
+        def loans(table: str) -> DataFrame:
+            return rows(table).select(*RAW_SCHEMAS[table].names)
+
+        self.fannie_acquisition, self.freddie_origination = (
+            loans("fannie_acquisition"), loans("freddie_origination"))
+        self.fannie_performance, self.freddie_performance = (
+            months("fannie_performance"), months("freddie_performance"))
+        mapping = rows("harp_mapping").drop("source_file").distinct()
+        self.harp_mapping = raw.harp_mapping if mapping.isEmpty() else mapping
+
+
 def _stored_rows(t: RawTables, table: str, files: DataFrame) -> DataFrame:
     """The rows of ``table`` that each of ``files`` should hold, with ``source_file``."""
     rows = t.table(table)

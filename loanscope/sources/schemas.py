@@ -159,3 +159,38 @@ ZERO_BALANCE_OBSERVATIONS = _schema(
     " principal_forgiveness_upb:money, repurchase_make_whole_proceeds_flag:text,"
     " foreclosure_principal_write_off_amount:money,"
     " servicing_activity_indicator:text")
+
+# Columns of the stored fact tables beside the agency and batch that partition them.
+FACT_TABLES = {
+    "loans": (
+        "loan_id bigint, credit_score int, first_payment_date date, first_time_homebuyer_flag string, "
+        "maturity_date date, msa int, mip int, number_of_units int, occupancy_status string, "
+        "ocltv decimal(7,2), dti int, original_upb decimal(14,2), oltv decimal(7,2), "
+        "original_interest_rate decimal(7,4), channel string, prepayment_penalty_flag string, "
+        "product_type string, property_state string, property_type string, postal_code int, "
+        "loan_sequence_number string, loan_purpose string, original_loan_term int, "
+        "number_of_borrowers int, seller_id int, servicer_id int, super_conforming_flag string, "
+        "pre_harp_loan_sequence_number string, vintage int, hpi_index_id int, "
+        "hpi_at_origination double, final_zero_balance_code int, final_zero_balance_date date, "
+        "first_serious_dq_date date, sato decimal(8,4), co_borrower_credit_score int, "
+        "mortgage_insurance_type int, relocation_mortgage_indicator string"),
+    "monthly_observations": (
+        "loan_id bigint, loan_sequence_number string, date date, current_upb decimal(14,2), "
+        "previous_upb decimal(14,2), dq_status int, previous_dq_status int, loan_age int, rmm int, "
+        "repurchase_flag string, modification_flag string, zero_balance_code int, "
+        "zero_balance_date date, current_interest_rate decimal(7,4)"),
+    "zero_balance_monthly_observations": (
+        "loan_id bigint, loan_sequence_number string, date date, zero_balance_code int, "
+        "zero_balance_date date, last_paid_installment_date date, mi_recoveries decimal(14,2), "
+        "net_sales_proceeds decimal(14,2), non_mi_recoveries decimal(14,2), expenses decimal(14,2), "
+        "legal_costs decimal(14,2), maintenance_costs decimal(14,2), taxes_and_insurance decimal(14,2), "
+        "miscellaneous_expenses decimal(14,2), actual_loss_calculation decimal(14,2), "
+        "modification_cost decimal(14,2), foreclosure_date date, disposition_date date, "
+        "foreclosure_costs decimal(14,2), preservation_and_repair_costs decimal(14,2), "
+        "asset_recovery_costs decimal(14,2), associated_taxes decimal(14,2), "
+        "net_sale_proceeds decimal(14,2), credit_enhancement_proceeds decimal(14,2), "
+        "repurchase_make_whole_proceeds decimal(14,2), other_foreclosure_proceeds decimal(14,2), "
+        "non_interest_bearing_upb decimal(14,2), principal_forgiveness_upb decimal(14,2), "
+        "repurchase_make_whole_proceeds_flag string, "
+        "foreclosure_principal_write_off_amount decimal(14,2), servicing_activity_indicator string"),
+}

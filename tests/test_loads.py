@@ -2,33 +2,104 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from loanscope import queries
-from loanscope.functions.columns import FANNIE
+from loanscope.functions.columns import FANNIE, FREDDIE
 from loanscope.plans import jobs
-from loanscope.sources import lookups
+from loanscope.sources import lookups, storage
+from loanscope.sources.loan_store import LoanStore
 from loanscope.sources.raw import RawTables
+from loanscope.sources.schemas import FACT_TABLES
 
 
-def test_batches_without_rows_lose_their_old_ones(spark, sf0001):
-    out, raw = tempfile.mkdtemp(prefix="loanscope-load-"), RawTables(spark, sf0001)
+def _contents(spark, out):
+    """Every stored row by table, without regard to order."""
+    database = LoanStore(spark, out).register()
+    return {table: sorted(map(repr, spark.table(f"{database}.{table}").collect())) for table in FACT_TABLES}
 
-    def stored(table):
-        rows = spark.read.parquet(f"{out}/{table}").where("load_id is not null")
-        return {r["batch"]: r["count"] for r in rows.groupBy("batch").count().collect()}
 
+def test_batches_without_rows_disappear(spark, sf0001):
+    out, raw = tempfile.mkdtemp(prefix="loanscope-load-"), RawTables(spark, sf0001)
+    jobs.load_agency(raw, out, FANNIE)
+    before = _contents(spark, out)
+    assert before["zero_balance_monthly_observations"]
     jobs.load_agency(raw, out, FANNIE)
-    assert stored("zero_balance_monthly_observations")
-    loans = stored("loans")
+    assert _contents(spark, out) == before
     raw.fannie_performance = raw.fannie_performance.withColumn(
         "zero_balance_code", F.lit(None).cast("string"))
     report = jobs.load_agency(raw, out, FANNIE)
     assert not report.where("table_name like 'zero%'").count()
-    assert not stored("zero_balance_monthly_observations")
-    assert stored("loans") == loans
+    after = _contents(spark, out)
+    assert not after["zero_balance_monthly_observations"]
+    assert len(after["loans"]) == len(before["loans"])
+
+
+def _delivered_counts(lines):
+    """Rows that each delivered batch should have, by reading its lines one by one."""
+    fields, loans, months, coded = defaultdict(set), defaultdict(set), defaultdict(set), defaultdict(set)
+    for path, line in lines:
+        if "Loan_Mapping" not in path:
+            fields[path].add(tuple(line.split("|")))
+    for path, rows in fields.items():
+        agency = int(path.startswith("freddie"))
+        quarter = re.search(r"(\d{4})Q(\d)|Q(\d)(\d{4})", path)
+        batch = "HARP" if "harp" in path.lower() else "{}Q{}".format(*(
+            quarter.group(1, 2) if quarter[1] else quarter.group(4, 3)))
+        monthly = "Performance" in path or "_time" in path
+        width = (31, 23)[agency] if monthly else (25, 26 + (batch == "HARP"))[agency]
+        number, code = ((0, 12), (0, 8))[agency] if monthly else ((0, 19)[agency], None)
+        for row in rows:
+            if len(row) != width:
+                continue
+            if not monthly:
+                loans[agency, batch].add(row[number])
+            else:
+                months[agency, batch].add((row[0], row[1]))
+                if row[code]:
+                    coded[agency, batch].add(row)
+    out = {}
+    for key, own in loans.items():
+        out[(*key, "loans")] = len(own)
+        out[(*key, "monthly_observations")] = len({m for m in months[key] if m[0] in own})
+        out[(*key, "zero_balance_monthly_observations")] = len([r for r in coded[key] if r[0] in own])
+    return {k: n for k, n in out.items() if n}
+
+
+def test_delivered_batches_replace_stored_ones(spark, sf001):
+    out, raw = tempfile.mkdtemp(prefix="loanscope-delivery-"), RawTables(spark, sf001)
+    loaded = {(agency, r.batch, r.table_name): r.row_count for agency in (FANNIE, FREDDIE)
+              for r in jobs.load_agency(raw, out, agency).collect()}
+    rows = jobs.load_text_delivery(raw, out).collect()
+    first = _contents(spark, out)
+    found = {(r.agency_id, r.batch, r.table_name): r.row_count for r in rows}
+    delivered = _delivered_counts(raw.loan_file_lines.select("source_file", "line").collect())
+    batches = {k[:2] for k in delivered}
+    assert {k: n for k, n in found.items() if k[:2] in batches} == delivered
+    assert {k: n for k, n in found.items() if k[:2] not in batches} == {
+        k: n for k, n in loaded.items() if k[:2] not in batches}
+    stored_before = {k[:2] for k in loaded}
+    for r in rows:
+        key = (r.agency_id, r.batch)
+        assert r.action == ("kept" if key not in batches else "replaced" if key in stored_before else "added")
+    assert {r.action for r in rows} == {"kept", "replaced", "added"}
+    again = jobs.load_text_delivery(raw, out)
+    assert {r.action for r in again.collect()} == {"kept", "replaced"}
+    assert _contents(spark, out) == first
+
+
+def test_bad_lines_are_quarantined(spark, sf0001):
+    out, raw = tempfile.mkdtemp(prefix="loanscope-delivery-"), RawTables(spark, sf0001)
+    broken = ("fannie/2006Q1/Acquisition_2006Q1.txt", 10 ** 6, "a line made up for this test")
+    raw.loan_file_lines = raw.loan_file_lines.unionByName(
+        spark.createDataFrame([broken], raw.loan_file_lines.schema))
+    jobs.load_text_delivery(raw, out)
+    bad = storage.read_current(spark, f"{out}/quarantine/loan_file_lines").collect()
+    assert broken in [tuple(r) for r in bad]
 
 
 def test_lookup_files_against_present_tables(spark, sf001):

@@ -63,10 +63,11 @@ def test_panel_reduces_monthly_rows_before_a_skew_free_shuffle(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    # Monthly rows are reduced map-side, then shuffled by (loan, month) so a
-    # loan with very many rows still spreads over tasks; no window groups a
-    # whole loan's raw rows in one task.
-    assert "Window" not in executed
-    assert "partial_max" in executed
-    keyed = re.findall(r"Exchange hashpartitioning\(loan_sequence_number#\d+, _groupingexpression#\d+", executed)
-    assert len(keyed) == 2, executed
+    # Monthly rows are reduced in each task before their shuffle, so a loan with very
+    # many rows still spreads over tasks. The window above them sees at most one row
+    # per month of a loan.
+    windows = executed.split("Window [")[1:]
+    assert len(windows) == 2, executed
+    for below in windows:
+        spread = re.search(r"Exchange hashpartitioning\(loan_sequence_number#\d+, (date|_groupingexpression)#", below)
+        assert spread and spread.start() < below.index("partial_max"), below
