@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -200,6 +201,39 @@ def _age_sums(data: DataFrame, beta: np.ndarray, k: int, age: str) -> list:
             .where(F.col("d") > 0).collect())
 
 
+class TieSums(NamedTuple):
+    """Sums over an age's defaults, with p the weight at risk at each and f the share taken off before it."""
+
+    log: float  # log p
+    inverse: float  # 1 / p
+    f_inverse: float  # f / p
+    square: float  # 1 / p^2
+    f_square: float  # f / p^2
+    ff_square: float  # f^2 / p^2
+
+
+TIES_AT_ONCE = 1 << 16
+
+
+def _tie_sums(at_risk: float, defaulted: float, d: int, ties: str) -> TieSums:
+    """The sums for ``d`` tied defaults, in blocks, so that their number takes no memory.
+
+    Efron's method takes the defaults' own weight off step by step, Breslow's never.
+    """
+    if at_risk <= 0 or ties == "efron" and at_risk - (d - 1) / d * defaulted <= 0:
+        raise CoxFitError("risk set weight vanished; the likelihood is degenerate")
+    if ties == "breslow":
+        return TieSums(d * math.log(at_risk), d / at_risk, 0.0, d / at_risk ** 2, 0.0, 0.0)
+    total = np.zeros(len(TieSums._fields))
+    for first in range(0, d, TIES_AT_ONCE):
+        f = np.arange(first, min(first + TIES_AT_ONCE, d)) / d
+        p = at_risk - f * defaulted
+        inverse = 1 / p
+        square = inverse ** 2
+        total += [np.log(p).sum(), inverse.sum(), f @ inverse, square.sum(), f @ square, (f * f) @ square]
+    return TieSums(*total.tolist())
+
+
 def _evaluate(rows: list, beta: np.ndarray, k: int, ties: str):
     """Log partial likelihood, gradient and information from per-age sums."""
     ll = 0.0
@@ -217,14 +251,12 @@ def _evaluate(rows: list, beta: np.ndarray, k: int, ties: str):
         for i, j in pairs:
             r2[i, j] = r2[j, i] = r[f"r2_{i}_{j}"]
             d2[i, j] = d2[j, i] = r[f"d2_{i}_{j}"]
-        f = np.arange(d) / d if ties == "efron" else np.zeros(d)
-        phi = r0 - f * d0
-        if np.any(phi <= 0):
-            raise CoxFitError("risk set weight vanished; the likelihood is degenerate")
-        a = (r1[None, :] - f[:, None] * d1[None, :]) / phi[:, None]
-        ll += float(s @ beta) - float(np.log(phi).sum())
-        grad += s - a.sum(axis=0)
-        info += r2 * float((1.0 / phi).sum()) - d2 * float((f / phi).sum()) - a.T @ a
+        t = _tie_sums(r0, d0, d, ties)
+        ll += float(s @ beta) - t.log
+        grad += s - r1 * t.inverse + d1 * t.f_inverse
+        both = np.outer(r1, d1)
+        info += (r2 * t.inverse - d2 * t.f_inverse - np.outer(r1, r1) * t.square
+                 + (both + both.T) * t.f_square - np.outer(d1, d1) * t.ff_square)
     return ll, grad, info
 
 
@@ -361,45 +393,48 @@ def concordance(model: CoxModel, features: DataFrame, bands: int = 256,
                                  "pairs bigint, concordant bigint, tied bigint, concordance double")
 
 
-def exact_quantiles(df: DataFrame, column: str, probs) -> list[float | None]:
-    """Exact linearly interpolated quantiles (type 7) of a column's non-null values.
+def exact_quantiles(df: DataFrame, columns: list[str], probs) -> dict[str, list[float | None]]:
+    """Exact linearly interpolated quantiles (type 7) of each column's non-null values.
 
-    Rows are counted per distinct value, the counts are range-partitioned by
-    value, and running totals within each partition continue from the totals of
-    the partitions before it. Only the values at the wanted ranks, two for each
-    probability, reach the driver.
+    All columns are searched at once. Rows are counted per column and distinct value, the
+    counts are range-partitioned in this order, and running totals within each partition
+    continue from the totals of the partitions before it. Only the values at the wanted
+    ranks, two for each column and probability, reach the driver.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counted = materialize(values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-                          .repartitionByRange("v").withColumn("part", F.spark_partition_id()))
-    parts = counted.groupBy("part").agg(F.sum("n").alias("size"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    n = parts.agg(F.sum("size")).first()[0]
-    if not n:
-        return [None for _ in probs]
-    places = [(n - 1) * p for p in probs]
-    wanted = sorted({r for h in places for r in (int(h), min(int(h) + 1, n - 1))})
-    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
-    ranked = counted.join(F.broadcast(starts), "part").select("v", "n", upto.alias("upto"))
-    held = F.filter(F.lit(wanted).cast("array<bigint>"),
-                    lambda r: (r < F.col("upto")) & (r >= F.col("upto") - F.col("n")))
-    found = {r["rank"]: r["v"] for r in ranked.select("v", F.explode(held).alias("rank")).collect()}
-    return [found[int(h)] + (h - int(h)) * (found[min(int(h) + 1, n - 1)] - found[int(h)])
-            for h in places]
+    each = F.explode(F.array(*(F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("v"))
+                               for c in columns)))
+    values = df.select(each.alias("x")).select("x.*").where(F.col("v").isNotNull())
+    counted = materialize(values.groupBy("variable", "v").agg(F.count(F.lit(1)).alias("n"))
+                          .repartitionByRange("variable", "v").withColumn("part", F.spark_partition_id()))
+    parts = counted.groupBy("variable", "part").agg(F.sum("n").alias("size"))
+    before = Window.partitionBy("variable").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = materialize(parts.select("variable", "part", "size",
+                                      F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start")))
+    sizes = {r["variable"]: r["n"] for r in starts.groupBy("variable").agg(F.sum("size").alias("n")).collect()}
+    if not sizes:
+        return {c: [None for _ in probs] for c in columns}
+    places = {c: [(n - 1) * p for p in probs] for c, n in sizes.items()}
+    wanted = F.create_map(*(x for c, hs in places.items() for x in (F.lit(c), F.lit(sorted(
+        {r for h in hs for r in (int(h), min(int(h) + 1, sizes[c] - 1))})).cast("array<bigint>"))))
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("variable", "part").orderBy("v"))
+    ranked = counted.join(F.broadcast(starts), ["variable", "part"]).select("variable", "v", "n", upto.alias("upto"))
+    held = F.filter(wanted[F.col("variable")], lambda r: (r < F.col("upto")) & (r >= F.col("upto") - F.col("n")))
+    found = {(r["variable"], r["rank"]): r["v"]
+             for r in ranked.select("variable", "v", F.explode(held).alias("rank")).collect()}
+
+    def value(c: str, h: float) -> float:
+        low, high = found[c, int(h)], found[c, min(int(h) + 1, sizes[c] - 1)]
+        return low + (h - int(h)) * (high - low)
+
+    return {c: [value(c, h) for h in places[c]] if c in places else [None for _ in probs] for c in columns}
 
 
 def covariate_ranges(features: DataFrame, variables=CONTINUOUS_TERMS,
                      probs=(0.02, 0.98)) -> DataFrame:
-    """Exact 2nd and 98th percentiles of the continuous covariates.
-
-    The covariate columns are checkpointed once so every counting pass
-    reads a narrow stored table instead of recomputing the features.
-    """
-    shared_dir(features.sparkSession)
-    narrow = features.select(*variables).checkpoint(eager=True)
-    rows = [(v, *exact_quantiles(narrow, v, probs)) for v in variables]
-    return features.sparkSession.createDataFrame(rows, "variable string, q02 double, q98 double")
+    """Exact 2nd and 98th percentiles of the continuous covariates."""
+    found = exact_quantiles(features, list(variables), probs)
+    return features.sparkSession.createDataFrame([(v, *found[v]) for v in variables],
+                                                 "variable string, q02 double, q98 double")
 
 
 def covariate_ranges_approx(features: DataFrame, variables=CONTINUOUS_TERMS,

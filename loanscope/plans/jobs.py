@@ -87,47 +87,21 @@ def extend_servicer_registry(raw: RawTables, registry_dir: str) -> DataFrame:
 
 # Batch loads
 
-def _quarantine(raw: RawTables, agency: int) -> dict[str, DataFrame]:
-    """Offending raw rows of one agency's tables, each with its rule."""
-    if agency == FANNIE:
-        orig, perf, origin_name, perf_name = (raw.fannie_acquisition, raw.fannie_performance,
-                                              "fannie_acquisition", "fannie_performance")
-        period_ok = F.col("reporting_period").isNotNull()
-    else:
-        orig, perf, origin_name, perf_name = (raw.freddie_origination, raw.freddie_performance,
-                                              "freddie_origination", "freddie_performance")
-        period_ok = quality.freddie_period_is_valid()
-    dup_loans = (orig.where(F.col(LOAN).isNotNull()).groupBy(LOAN).count()
-                 .where(F.col("count") > 1).select(LOAN))
-    known = orig.where(F.col(LOAN).isNotNull()).select(LOAN).distinct()
-    origin_rows = (orig.join(dup_loans, LOAN, "left_semi").withColumn("rule", F.lit("duplicate_loan"))
-                   .unionByName(orig.where(F.col(LOAN).isNull()).withColumn("rule", F.lit("null_loan"))))
-    perf_rows = reduce(DataFrame.unionByName, [
-        perf.where(F.col(LOAN).isNull()).withColumn("rule", F.lit("null_loan")),
-        perf.where(~period_ok).withColumn("rule", F.lit("bad_period")),
-        perf.where(F.col(LOAN).isNotNull()).join(known, LOAN, "left_anti")
-        .withColumn("rule", F.lit("unknown_loan")),
-    ])
-    out = {origin_name: origin_rows, perf_name: perf_rows}
-    if agency == FANNIE:
-        m = raw.harp_mapping
-        dup_pre = m.groupBy("pre_harp_loan_sequence_number").count().where(F.col("count") > 1)
-        dup_post = m.groupBy("post_harp_loan_sequence_number").count().where(F.col("count") > 1)
-        out["harp_mapping"] = (m.join(dup_pre.select("pre_harp_loan_sequence_number"),
-                                      "pre_harp_loan_sequence_number", "left_semi")
-                               .unionByName(m.join(dup_post.select("post_harp_loan_sequence_number"),
-                                                   "post_harp_loan_sequence_number", "left_semi"))
-                               .distinct().withColumn("rule", F.lit("duplicate_harp")))
-    return out
-
+def write_quarantine(raw: RawTables, out_dir: str, agency: int) -> dict[str, DataFrame]:
+    """Store one agency's offending raw rows with the rules they break, and return them by table.
 
-def write_quarantine(raw: RawTables, out_dir: str, agency: int) -> None:
-    """Store one agency's offending raw rows with their rule, one table per raw table.
-
-    Each is a new version, so rows that have been corrected since are not in it.
+    Each table is a new version, so rows that have been corrected since are not in it.
     """
-    for table, rows in _quarantine(raw, agency).items():
-        storage.write_new_version(rows, f"{out_dir}/quarantine/{table}")
+    if agency == FANNIE:
+        names = ("fannie_acquisition", "fannie_performance")
+        rows = quality.offending_rows(raw.fannie_acquisition, raw.fannie_performance,
+                                      F.col("reporting_period").isNotNull())
+    else:
+        names = ("freddie_origination", "freddie_performance")
+        rows = quality.offending_rows(raw.freddie_origination, raw.freddie_performance,
+                                      quality.freddie_period_is_valid())
+    return {name: raw.spark.read.schema(df.schema).parquet(
+        storage.write_new_version(df, f"{out_dir}/quarantine/{name}")) for name, df in zip(names, rows)}
 
 
 def _blocked_batches(raw: RawTables, agency: int) -> list[str]:

@@ -275,11 +275,11 @@ def batch_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_raw_files(spark: SparkSession, root: str) -> DataFrame:
-    t = _raw(spark, root)
+    """Quarantine the raw rows that break a rule, and count them from there."""
+    t, offending = _raw(spark, root), {}
     for agency in (conform.FANNIE, conform.FREDDIE):
-        jobs.write_quarantine(t, storage.warehouse_dir(spark, root), agency)
-    return quality.validate_raw_files(t.fannie_acquisition, t.freddie_origination,
-                                      t.fannie_performance, t.freddie_performance, t.harp_mapping)
+        offending |= jobs.write_quarantine(t, storage.warehouse_dir(spark, root), agency)
+    return quality.findings(offending, t.harp_mapping)
 
 
 def raw_file_round_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -112,11 +112,29 @@ def test_concordance_closed_form(spark):
 
 
 def test_exact_quantiles_match_numpy(spark):
-    for values in ([0.0] * 3000 + [1.0] * 3000, np.random.default_rng(3).integers(0, 90, 5000) / 4, [7.0]):
-        df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
-        got = S.exact_quantiles(df, "v", [0.02, 0.5, 0.98])
-        assert np.allclose(got, np.quantile(values, [0.02, 0.5, 0.98]))
-    assert S.exact_quantiles(df.limit(0), "v", [0.5]) == [None]
+    rng = np.random.default_rng(3)
+    values = {"v": rng.integers(0, 40, 900) / 4, "w": rng.normal(size=900), "few": np.array([7.0, 1.0]),
+              "two": np.repeat([0.0, 1.0], 450)}
+    rows = [tuple(float(x[i]) if i < len(x) else None for x in values.values()) + (None,) for i in range(900)]
+    df = spark.createDataFrame(rows, "v double, w double, few double, two double, none double").repartition(7)
+    probs = [0, 0.02, 0.5, 0.98, 1]
+    got = S.exact_quantiles(df, ["w", "v", "few", "none"], probs)
+    for name, column in values.items():
+        assert np.allclose(got[name], np.quantile(column, probs)), name
+    assert got["none"] == [None] * 5
+    assert S.exact_quantiles(df.limit(0), ["v"], [0.5]) == {"v": [None]}
+
+
+@pytest.mark.parametrize("ties", ["efron", "breslow"])
+def test_tied_defaults_are_summed_in_blocks(monkeypatch, ties):
+    monkeypatch.setattr(S, "TIES_AT_ONCE", 10)
+    for at_risk, defaulted, d in ((50.0, 20.0, 37), (2.5, 2.5, 1), (9.0, 8.9, 10)):
+        f = np.arange(d) / d if ties == "efron" else np.zeros(d)
+        p = at_risk - f * defaulted
+        expected = [np.log(p), 1 / p, f / p, p ** -2, f / p ** 2, f ** 2 / p ** 2]
+        assert np.allclose(S._tie_sums(at_risk, defaulted, d, ties), [e.sum() for e in expected], rtol=1e-12)
+    with pytest.raises(S.CoxFitError):
+        S._tie_sums(0.0, 0.0, 1, ties)
 
 
 def test_fit_without_a_maximum_is_an_error(spark):
