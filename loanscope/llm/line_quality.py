@@ -15,14 +15,17 @@ from loanscope.llm.staging import staged
 
 SPACE = " \t\n\u000b\f\r"
 WORD_GAP = "[ \\t-\\r]+"
+WORD = "[^ \\t-\\r]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
 
 # A line is boilerplate in more documents of its source than this share, and this number.
 MAX_SHARE = 0.02
 MAX_DOCUMENTS = 20
-# A document is depleted if boilerplate lines hold more than this share of its words.
+# A document is depleted if boilerplate lines hold more than this share of its words, or
+# if they leave fewer words than any document needs.
 MAX_REMOVED = 0.7
+MIN_WORDS = 10
 
 
 def words(text: Column) -> Column:
@@ -77,24 +80,25 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         repeated_window_words(F.col("windows"), F.size("words")).alias("n_repeat_words"))
     counts = counts.select("doc_id", "row", *(F.col(c).cast("bigint").alias(c)
                                               for c in counts.columns[2:]))
-    return counts.withColumn("base_failed", (F.col("n_words") < 10) | (
+    return counts.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` and distinct normalised line, with the line's words.
+    """One row per row of ``docs`` and line with words: the normalised line's hash, and its words.
 
-    ``body`` is a hash of the row's whole text, which only exact copies share.
+    ``at`` is the line's place in the text. ``body`` is a hash of the row's whole text,
+    which only exact copies share.
     """
-    lines = F.transform(F.array_distinct(F.transform(
-        F.split("text", "\n"), lambda x: F.lower(F.btrim(x, F.lit(SPACE))))),
-        lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("size")))
+    lines = F.transform(F.split("text", "\n"), lambda x: F.lower(F.btrim(x, F.lit(SPACE))))
+    lines = F.filter(F.transform(lines, lambda x, i: F.struct(
+        F.xxhash64(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"), i.alias("at"))),
+        lambda x: x["words"] > 0)
     return (docs.where("text is not null")
             .select(F.xxhash64("doc_id", "source", "text").alias("row"),
                     F.coalesce("source", F.lit("")).alias("source"),
-                    F.xxhash64("text").alias("body"),
-                    F.explode(F.filter(lines, lambda x: x["size"] > 0)).alias("at"))
-            .select("row", "source", "body", "at.*"))
+                    F.xxhash64("text").alias("body"), F.explode(lines).alias("own"))
+            .select("row", "source", "body", "own.*"))
 
 
 def frequent_lines(lines: DataFrame) -> DataFrame:
@@ -115,25 +119,25 @@ def _judged(docs: DataFrame) -> DataFrame:
     """``judge`` and ``boilerplate``, the hashes of the row's boilerplate lines, null if none."""
     lines = line_table(docs)
     found = (lines.join(frequent_lines(lines), ["source", "line"])
-             .groupBy("row", "line").agg(F.max("size").alias("size"))
-             .groupBy("row").agg(F.sum("size").alias("removed"),
-                                 F.collect_list("line").alias("boilerplate")))
+             .groupBy("row", "at").agg(F.max("words").alias("words"), F.max("line").alias("line"))  # once for equal rows
+             .groupBy("row").agg(F.sum("words").alias("removed"),
+                                 F.collect_set("line").alias("boilerplate")))
+    removed = F.coalesce("removed", F.lit(0))
     return (text_statistics(docs).join(found, "row", "left")
-            .withColumn("removed_share", F.coalesce(
-                F.col("removed") / F.greatest(F.lit(1), F.col("word_chars") + F.col("n_words")),
-                F.lit(0.0)))
-            .drop("removed")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= MAX_REMOVED)))
+            .withColumn("removed_share", F.coalesce(F.try_divide(removed, F.col("n_words")), F.lit(0.0)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= MAX_REMOVED)
+                        & (F.col("n_words") - removed >= MIN_WORDS))
+            .drop("removed"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """Verdict on every row of ``docs`` (``doc_id``, ``text``, ``source``).
 
     Returns ``doc_id``, ``row`` (a hash of the three columns), the counts of
-    ``text_statistics``, ``removed_share`` (share of the text in boilerplate lines) and
-    ``kept``. One row per input row; equal rows get equal verdicts. A null text has
-    no words and fails; rows without a source form one source. Other columns are
-    ignored.
+    ``text_statistics``, ``removed_share`` (share of the words that lie in boilerplate
+    lines, each line as often as it occurs) and ``kept``. One row per input row; equal rows
+    get equal verdicts. A null text has no words and fails; rows without a source form
+    one source. Other columns are ignored, and an empty table gives an empty result.
     """
     return _judged(docs).drop("boilerplate")
 

@@ -83,7 +83,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
-    return line_quality.judge(_table(spark, folder, "documents")).drop("row")
+    verdicts = line_quality.judge(_table(spark, folder, "documents"))
+    return verdicts.select(*(c for c in verdicts.columns if c not in ("row", "removed_share")), "removed_share")
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:

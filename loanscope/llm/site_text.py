@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,8 +26,10 @@ from loanscope.llm.staging import staged
 MIN_IMPORTANCE = 0.2
 MIN_PAGES = 5
 
+# Reads on without ever going back: a quote without its partner is a character like any
+# other, and a tag without an end takes the rest of the page, as in browsers.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)>?""",
     re.DOTALL)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements whose content is no markup.
@@ -48,8 +51,13 @@ NOISE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
 
+# Elements nested deeper than this count as siblings, as in browsers.
+MAX_DEPTH = 512
+BASE, PRIME = 1_000_003, (1 << 61) - 1
+
+
 class Branch:
-    """One element of a page: its path of tags and names, its child tags and its own text."""
+    """One element of a page: its path of tags and names, its child tags, texts and elements."""
 
     __slots__ = ("tag", "path", "parent", "barred", "named", "noise", "region", "children", "parts",
                  "container")
@@ -63,7 +71,7 @@ class Branch:
         self.named = tag not in HEADINGS and not words.isdisjoint(NOISE_NAMES)
         self.container = tag in CONTAINERS
         self.children: list[str] = []
-        self.parts: list[str] = []
+        self.parts: list[str | Branch] = []
         self.settle()
 
     def settle(self) -> None:
@@ -75,6 +83,21 @@ class Branch:
             self.region = max(self.region, 2 if self.tag == "article" else 1)
 
 
+def contents(elements: list[Branch]) -> dict[Branch, int]:
+    """A number per element that tells the texts in it, in order, however they are nested.
+
+    ``elements`` are in page order, so what an element holds is known before it.
+    """
+    out: dict[Branch, tuple[int, int]] = {}
+    for branch in reversed(elements):
+        value, length = 0, 0
+        for part in branch.parts:
+            own, size = out[part] if isinstance(part, Branch) else (xxh64_intdigest(part), 1)
+            value, length = (value * pow(BASE, size, PRIME) + own) % PRIME, length + size
+        out[branch] = value, length
+    return {branch: value for branch, (value, _) in out.items()}
+
+
 def keep_centre(elements: list[Branch], texts: list[tuple[Branch, str]]) -> None:
     """Let no name alone hide the heading, the main part or the article of a page.
 
@@ -106,22 +129,25 @@ def keep_centre(elements: list[Branch], texts: list[tuple[Branch, str]]) -> None
 
 
 def walk(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[Branch], list[tuple]]:
-    """Read a page: its container branches, and its texts as (region, text) in page order.
+    """Read a page: its elements, and its texts as (region, text), both in page order.
 
     Texts in noise or in ``dropped`` branches are left out. Region 2 lies in an
     article, 1 in the main part, 0 elsewhere. Tags that end blocks give a space.
     """
     stack, elements, texts, at, end = [Branch("", "", None, dropped)], [], [], 0, len(page)
+    unclosed: Counter[str] = Counter()
 
     def text(a: int, b: int) -> None:
         if b > a:
             top, part = stack[-1], html.unescape(page[a:b])
-            for branch in stack:
-                if branch.container:
-                    branch.parts.append(part)
+            top.parts.append(part)
             if not top.barred:
                 texts.append((top, part))
 
+    def close(depth: int) -> None:
+        unclosed.subtract(b.tag for b in stack[depth:])
+        del stack[depth:]
+
     while m := MARKUP.search(page, at):
         text(at, m.start())
         at, tag = m.end(), (m[2] or "").lower()
@@ -130,26 +156,33 @@ def walk(page: str, dropped: frozenset[int] = frozenset()) -> tuple[list[Branch]
         if tag not in INLINE:
             texts.append((stack[-1], " "))
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), None)
-            if depth:
-                del stack[depth:]
+            if unclosed[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
         elif tag in RAW:
-            close = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, at)
-            at = close.start() if close else end
+            closed = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, at)
+            at = closed.start() if closed else end
         elif tag not in VOID:
-            if tag not in INLINE:  # a new block ends an open paragraph and what is open in it
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "p"), None)
-                if depth and not any(b.container for b in stack[depth:]):
-                    del stack[depth:]
+            if tag not in INLINE and unclosed["p"] > 0:
+                # A new block ends an open paragraph and what is open in it.
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i].container:
+                        break
+                    if stack[i].tag == "p":
+                        close(i)
+                        break
+            if len(stack) > MAX_DEPTH:
+                close(MAX_DEPTH)
             names = " ".join(x.strip("\"'").lower() for x in NAMES.findall(m[3]))
             stack[-1].children.append(tag)
-            stack.append(Branch(tag, names, stack[-1], dropped))
-            elements.append(stack[-1])
+            branch = Branch(tag, names, stack[-1], dropped)
+            stack[-1].parts.append(branch)
+            stack.append(branch)
+            elements.append(branch)
+            unclosed[tag] += 1
     text(at, end)
     if any(b.noise and not b.barred and b.tag in ("h1", "main", "article") for b in elements):
         keep_centre(elements, texts)
-    return [b for b in elements if b.container], [
-        (b.region, part) for b, part in texts if not b.noise or part == " "]
+    return elements, [(b.region, part) for b, part in texts if not b.noise or part == " "]
 
 
 def main_text(page: str | None, dropped: frozenset[int] = frozenset()) -> str:
@@ -172,11 +205,12 @@ def site_trees(pages: DataFrame) -> DataFrame:
             for host, page in zip(batch["host"], batch["html"]):
                 own: dict[int, list[str]] = {}
                 copy = xxh64_intdigest(page) >> 1
-                for b in walk(page)[0]:
-                    both = own.setdefault(b.path, ["", ""])
-                    both[0] += " ".join(b.children) + "|"
-                    both[1] += "".join(b.parts)
-                out += [(host, path, kind, xxh64_intdigest(value) >> 1, copy)
+                for b, content in contents(walk(page)[0]).items():
+                    if b.container:
+                        both = own.setdefault(b.path, ([], []))
+                        both[0].append(" ".join(b.children))
+                        both[1].append(str(content))
+                out += [(host, path, kind, xxh64_intdigest("|".join(value)) >> 1, copy)
                         for path, both in own.items() for kind, value in enumerate(both)]
             yield pd.DataFrame(out, columns=["host", "path", "kind", "value", "copy"])
 
