@@ -7,15 +7,17 @@ neither is shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanscope.functions.columns import FANNIE, FREDDIE, register_sql_functions
-from loanscope.operators import geography
+from loanscope.operators import enrich, geography
 from loanscope.operators.conform import LOAN_ATTRIBUTE_COLUMNS
 from loanscope.plans import jobs, reports
-from loanscope.session import bounded_broadcast
-from loanscope.sources import storage
+from loanscope.session import bounded_broadcast, materialize
+from loanscope.sources import lookups, storage
 from loanscope.sources.loan_store import LoanStore, quoted
 from loanscope.sources.raw import RawTables
 from loanscope.sources.schemas import FACT_TABLES
@@ -127,3 +129,51 @@ def build_loan_database(raw: RawTables, out_dir: str, **report_options) -> DataF
         [(t.name, "view" if t.tableType == "VIEW" else "table", spark.table(f"{database}.{t.name}").count())
          for t in spark.catalog.listTables(database) if not t.isTemporary],
         "object_name string, kind string, row_count bigint")
+
+
+# What a loan takes from house prices and market rates, and the analysis tables that use it.
+LOOKED_UP = ["hpi_index_id", "hpi_at_origination", "sato"]
+PRICED_TABLES = ("loan_level_default_rates", "bucketed_default_rates")
+
+
+def _differs(a: Column, b: Column) -> Column:
+    """Whether two numbers differ by more than rounding; NULL equals NULL."""
+    apart = F.abs(a - b).cast("double") > 1e-9 * F.greatest(F.abs(a), F.abs(b)).cast("double")
+    return F.coalesce(apart, a.isNull() != b.isNull())
+
+
+def apply_revised_lookups(raw: RawTables, out_dir: str, **report_options) -> DataFrame:
+    """Bring stored loans in line with delivered market rates and house price files.
+
+    The lookups under ``out_dir`` are replaced, and with them what loans have looked up
+    there. Only batches in which that changes a loan are written again. The analysis
+    tables that use house prices or rates are rebuilt. Returns per agency and batch how many
+    loans have another index, index value or spread than ``raw``'s own lookups give.
+    """
+    spark, revised = raw.spark, RawTables(raw.spark, raw.root)
+    revised.market_rates, revised.house_price_quarters = lookups.revised(
+        raw.reference_file_lines, raw.market_rates, raw.house_price_quarters)
+    revised = store_lookups(revised, out_dir)
+    loans = spark.table(f"{open_database(spark, out_dir)}.loans")
+    for source, mark in ((None, "_stored"), (raw, "_given"), (revised, "")):
+        if source is not None:
+            index = jobs.IndexTables(source.house_price_quarters)
+            loans = enrich.enrich_loans(loans, index.catalog, index.state_ids, index.monthly, source.market_rates)
+        if mark:
+            loans = loans.withColumnsRenamed({c: c + mark for c in LOOKED_UP})
+    loans = materialize(loans)
+    changed = [F.count_if(_differs(F.col(c), F.col(f"{c}_given"))).alias(name) for c, name in zip(
+        LOOKED_UP, ("index_changed", "hpi_changed", "sato_changed"))]
+    stale = reduce(Column.__or__, (_differs(F.col(c), F.col(f"{c}_stored")) for c in LOOKED_UP))
+    report = materialize(loans.groupBy("agency_id", "batch").agg(
+        F.count("*").alias("loan_count"), *changed, F.count_if(stale).alias("stale")))
+    store = LoanStore(spark, out_dir)
+    for agency in (FANNIE, FREDDIE):
+        batches = [r["batch"] for r in report.where((F.col("agency_id") == agency) & (F.col("stale") > 0)).collect()]
+        if batches:
+            own = loans.where((F.col("agency_id") == agency) & F.col("batch").isin(batches))
+            store.commit(agency, {"loans": store.write(own, "loans")}, batches)
+    tables = analysis_tables(spark, open_database(spark, out_dir), **report_options)
+    jobs.refresh_analysis_tables({name: tables[name] for name in PRICED_TABLES}, f"{out_dir}/analysis")
+    open_database(spark, out_dir)
+    return report.drop("stale")

@@ -341,6 +341,14 @@ def build_loan_database(spark: SparkSession, root: str) -> DataFrame:
         _raw(spark, root), f"{storage.warehouse_dir(spark, root)}/database", **REPORT_OPTIONS)
 
 
+def apply_revised_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Load both agencies, then take over the delivered market rates and house prices."""
+    t, out = _raw(spark, root), f"{storage.warehouse_dir(spark, root)}/revised"
+    for agency in (conform.FANNIE, conform.FREDDIE):
+        jobs.load_agency(t, out, agency, replace_all=True)
+    return database.apply_revised_lookups(t, out, **REPORT_OPTIONS)
+
+
 def load_reference_files(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_reference_files(_raw(spark, root),
                                      f"{storage.warehouse_dir(spark, root)}/lookups")

@@ -86,13 +86,14 @@ class LoanStore:
     def commit(self, agency: int, folders: dict[str, str], batches: list[str] | None) -> list[Part]:
         """Replace ``batches`` (None: all) of one agency by what ``folders`` hold, by table.
 
-        Returns the new parts. All tables change at once.
+        Tables without a folder stay as they are; the others change at once. Returns the
+        new parts.
         """
         new = [Part(agency, r["batch"], table, r["count"], folder, self.buckets)
                for table, folder in folders.items()
                for r in self.read(folder, table).groupBy("batch").count().collect()]
-        kept = [p for p in self.parts() if p.agency_id == agency and batches is not None
-                and p.batch not in batches]
+        kept = [p for p in self.parts() if p.agency_id == agency and (
+            p.table_name not in folders or batches is not None and p.batch not in batches)]
         storage.write_new_version(self.spark.createDataFrame(kept + new, PART).coalesce(1),
                                   self._manifest(agency))
         return sorted(new)

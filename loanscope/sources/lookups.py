@@ -71,6 +71,17 @@ def parse_file(lines: DataFrame, name: str) -> DataFrame:
                           for f in HOUSE_PRICE_QUARTERS))
 
 
+def revised(lines: DataFrame, rates: DataFrame, quarters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Market rates and quarterly indexes after the delivered files have replaced theirs whole."""
+    for name in delivered_files(lines):
+        file = FILES[name]
+        if file.table == "market_rates":
+            rates = parse_file(lines, name)
+        elif file.kind:
+            quarters = quarters.where(F.col("kind") != file.kind).unionByName(parse_file(lines, name))
+    return rates, quarters
+
+
 def compare(rows: DataFrame, present: DataFrame, name: str) -> DataFrame:
     """One row of counts: the file's rows, and the keys added, removed and changed.
 
