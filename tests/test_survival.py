@@ -118,7 +118,7 @@ def test_exact_quantiles_match_numpy(spark):
     rows = [tuple(float(x[i]) if i < len(x) else None for x in values.values()) + (None,) for i in range(900)]
     df = spark.createDataFrame(rows, "v double, w double, few double, two double, none double").repartition(7)
     probs = [0, 0.02, 0.5, 0.98, 1]
-    got = S.exact_quantiles(df, ["w", "v", "few", "none"], probs)
+    got = S.exact_quantiles(df, ["w", "v", "two", "few", "none"], probs)
     for name, column in values.items():
         assert np.allclose(got[name], np.quantile(column, probs)), name
     assert got["none"] == [None] * 5
