@@ -16,12 +16,13 @@ folder so each step rescans a narrow, lineage-free table.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanscope.session import materialize, shared_dir
@@ -340,11 +341,15 @@ def cox_fit(features: DataFrame, terms: list[str] | None = None, age: str = "loa
                     info=info)
 
 
+def risk_of(model: CoxModel) -> Column:
+    """exp(sum of coef x (x - mean)) of a row's terms."""
+    return F.exp(sum((F.lit(float(c)) * (F.col(t) - F.lit(float(m)))
+                      for t, c, m in zip(model.terms, model.coef, model.mean)), F.lit(0.0)))
+
+
 def relative_risk(model: CoxModel, features: DataFrame) -> DataFrame:
-    """exp(sum of coef x (x - mean)) for every row (geometric mean 1)."""
-    eta = sum((F.lit(float(c)) * (F.col(t) - F.lit(float(m)))
-               for t, c, m in zip(model.terms, model.coef, model.mean)), F.lit(0.0))
-    return features.select("agency_id", "loan_sequence_number", "date", F.exp(eta).alias("risk"))
+    """Every row's risk under the model (geometric mean 1)."""
+    return features.select("agency_id", "loan_sequence_number", "date", risk_of(model).alias("risk"))
 
 
 def concordance(model: CoxModel, features: DataFrame, bands: int = 256,
@@ -393,13 +398,14 @@ def concordance(model: CoxModel, features: DataFrame, bands: int = 256,
                                  "pairs bigint, concordant bigint, tied bigint, concordance double")
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs) -> dict[str, list[float | None]]:
-    """Exact linearly interpolated quantiles (type 7) of each column's non-null values.
+def values_at_ranks(df: DataFrame, columns: list[str], ranks: Callable[[int], set[int]]
+                    ) -> dict[str, tuple[int, dict[int, float]]]:
+    """Per column, how many values it has and which lie at the ``ranks`` (from 0) of that number.
 
-    All columns are searched at once. Rows are counted per column and distinct value, the
-    counts are range-partitioned in this order, and running totals within each partition
-    continue from the totals of the partitions before it. Only the values at the wanted
-    ranks, two for each column and probability, reach the driver.
+    NULLs are left out, and so is a column without other values. All columns are searched at
+    once. Rows are counted per column and distinct value, the counts are range-partitioned
+    in this order, and running totals within each partition continue from the totals of the
+    partitions before it. Only the values at the wanted ranks reach the driver.
     """
     each = F.explode(F.array(*(F.struct(F.lit(c).alias("variable"), F.col(c).cast("double").alias("v"))
                                for c in columns)))
@@ -412,21 +418,33 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs) -> dict[str, list[
                                       F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start")))
     sizes = {r["variable"]: r["n"] for r in starts.groupBy("variable").agg(F.sum("size").alias("n")).collect()}
     if not sizes:
-        return {c: [None for _ in probs] for c in columns}
-    places = {c: [(n - 1) * p for p in probs] for c, n in sizes.items()}
-    wanted = F.create_map(*(x for c, hs in places.items() for x in (F.lit(c), F.lit(sorted(
-        {r for h in hs for r in (int(h), min(int(h) + 1, sizes[c] - 1))})).cast("array<bigint>"))))
+        return {}
+    wanted = F.create_map(*(x for c, n in sizes.items() for x in (
+        F.lit(c), F.lit(sorted(ranks(n))).cast("array<bigint>"))))
     upto = F.col("start") + F.sum("n").over(Window.partitionBy("variable", "part").orderBy("v"))
     ranked = counted.join(F.broadcast(starts), ["variable", "part"]).select("variable", "v", "n", upto.alias("upto"))
     held = F.filter(wanted[F.col("variable")], lambda r: (r < F.col("upto")) & (r >= F.col("upto") - F.col("n")))
-    found = {(r["variable"], r["rank"]): r["v"]
-             for r in ranked.select("variable", "v", F.explode(held).alias("rank")).collect()}
+    found: dict[str, tuple[int, dict[int, float]]] = {c: (n, {}) for c, n in sizes.items()}
+    for r in ranked.select("variable", "v", F.explode(held).alias("rank")).collect():
+        found[r["variable"]][1][r["rank"]] = r["v"]
+    return found
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs) -> dict[str, list[float | None]]:
+    """Exact linearly interpolated quantiles (type 7) of each column's non-null values."""
+    def around(n: int, p: float) -> tuple[int, int]:
+        return int((n - 1) * p), min(int((n - 1) * p) + 1, n - 1)
+
+    found = values_at_ranks(df, columns, lambda n: {r for p in probs for r in around(n, p)})
 
-    def value(c: str, h: float) -> float:
-        low, high = found[c, int(h)], found[c, min(int(h) + 1, sizes[c] - 1)]
-        return low + (h - int(h)) * (high - low)
+    def value(c: str, p: float) -> float | None:
+        if c not in found:
+            return None
+        n, values = found[c]
+        low, high = (values[r] for r in around(n, p))
+        return low + ((n - 1) * p - int((n - 1) * p)) * (high - low)
 
-    return {c: [value(c, h) for h in places[c]] if c in places else [None for _ in probs] for c in columns}
+    return {c: [value(c, p) for p in probs] for c in columns}
 
 
 def covariate_ranges(features: DataFrame, variables=CONTINUOUS_TERMS,

@@ -70,7 +70,7 @@ def loan_outcomes(fannie_acq: DataFrame, fannie_perf: DataFrame,
     return fannie.unionByName(freddie)
 
 
-def _date_window(rows: DataFrame, start, end) -> DataFrame:
+def with_month_before(rows: DataFrame, start, end) -> DataFrame:
     """Keep monthly rows that can matter for dates in [start, end].
 
     The month before ``start`` stays so that the first month in range still
@@ -86,7 +86,7 @@ def _date_window(rows: DataFrame, start, end) -> DataFrame:
     return rows
 
 
-def _in_range(df: DataFrame, start, end) -> DataFrame:
+def in_range(df: DataFrame, start, end) -> DataFrame:
     start, end = _as_date(start), _as_date(end)
     if start is not None:
         df = df.where(F.col("date") >= F.lit(start))
@@ -146,9 +146,9 @@ def weighted_panel(attributes: DataFrame, fannie_perf: DataFrame, freddie_perf:
     for agency, perf, rows_of in ((FANNIE, fannie_perf, fannie_monthly_rows),
                                   (FREDDIE, freddie_perf, freddie_monthly_rows)):
         loans = attributes.where(F.col("agency_id") == agency)
-        rows = _date_window(rows_of(perf), start, end).select(
+        rows = with_month_before(rows_of(perf), start, end).select(
             LOAN, "date", "current_upb", "dq_status", "loan_age", *extra_row_columns)
-        panel = _in_range(keep_one_row_per_month(rows), start, end).join(loans, LOAN, "inner")
+        panel = in_range(keep_one_row_per_month(rows), start, end).join(loans, LOAN, "inner")
         filled = F.coalesce("current_upb", "original_upb")
         out.append(panel.select(
             *[c for c in panel.columns

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanscope.functions.columns import register_sql_functions
 from loanscope.operators import conform, enrich, geography, history, hpi, parties, survival
-from loanscope.plans import database, histories, jobs, warehouse
+from loanscope.plans import database, histories, jobs, outlook, warehouse
 from loanscope.plans import loans as loan_plans
 from loanscope.plans import reports
 from loanscope.session import materialize, shared_dir, tune
@@ -241,6 +241,26 @@ def default_rates_through_refinance(spark: SparkSession, root: str) -> DataFrame
     return histories.default_rates_through_refinance(t, _loans(t))
 
 
+def default_and_payoff_curves(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    return outlook.default_and_payoff_curves(t, _loans(t))
+
+
+def underwater_balance_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    idx = jobs.IndexTables(t.house_price_quarters)
+    chosen = enrich.select_hpi_index(_loans(t), idx.catalog, idx.state_ids)
+    return outlook.underwater_balance_by_state(
+        t, enrich.hpi_at_origination(chosen, idx.monthly), idx.monthly)
+
+
+def portfolio_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _raw(spark, root)
+    loans = conform.fannie_loan_core(t.fannie_acquisition).select(*_KEY, "original_upb").unionByName(
+        conform.freddie_loan_core(t.freddie_origination).select(*_KEY, "original_upb"))
+    return outlook.portfolio_forecast(t, loans)
+
+
 # Parties, ids, HARP links, batches and raw-file checks
 
 def _registry(t: RawTables) -> DataFrame:
@@ -409,6 +429,11 @@ def hazard_model_by_agency(spark: SparkSession, root: str) -> DataFrame:
     return histories.hazard_model_by_agency(_stored_features(_raw(spark, root)))
 
 
+def hazard_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the hazard model on 2009 and test it on 2010."""
+    return outlook.hazard_model_backtest(_stored_features(_raw(spark, root)), 2009, 2010)
+
+
 def cox_model_summary(spark: SparkSession, root: str) -> DataFrame:
     return _fit(_raw(spark, root))[1].summary(spark)
 
