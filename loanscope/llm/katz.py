@@ -30,13 +30,14 @@ MAX_DISCOUNTED = 5
 # Set aside in every context for what was never seen there, in occurrences.
 RESERVED = 0.5
 START, END = 0, 1  # numbers of the marks around each text
-CHUNK_TOKENS = 1 << 21
+# A task holds one chunk or one block at a time, some 100 bytes for each of its tokens.
+CHUNK_TOKENS = 1 << 20
 # Tokens whose words or pairs one task adds up.
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 21
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Texts as numbers of words, with the hashes of these words, some two million tokens a row."""
+    """Texts as numbers of words, with the hashes of these words, some million tokens a row."""
     numbers = count(TaskContext.get().partitionId() << 12)
 
     def empty():
@@ -72,10 +73,11 @@ class Chunk:
         tokens = np.frombuffer(row.tokens, np.int32)
         self.words = np.frombuffer(row.words, np.uint64)
         at = np.flatnonzero(tokens != END)  # each with the token after it
-        self.doc = (np.cumsum(tokens == START) - 1)[at]
+        self.doc = (np.cumsum(tokens == START, dtype=np.int32) - 1)[at]
         self.word = tokens[at + 1]
-        pairs, self.pair = np.unique(tokens[at].astype(np.int64) << 32 | self.word, return_inverse=True)
-        self.before, self.after = pairs >> 32, pairs & 0xFFFFFFFF
+        pairs, pair = np.unique(tokens[at].astype(np.int64) << 32 | self.word, return_inverse=True)
+        self.pair = pair.astype(np.int32)
+        self.before, self.after = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         self.learned = ~np.asarray(row.held_out, bool)[self.doc]
 
     def questions(self) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -145,7 +147,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     chunks = staged(docs.select("doc_id", F.coalesce("text", F.lit("")), F.coalesce(
         held_out, F.lit(False))).mapInPandas(
         _chunks, f"chunk bigint, doc_ids array<{id_type}>, held_out array<boolean>, n_tokens bigint, "
-                 "tokens binary, words binary"), "chunks")
+                 "tokens binary, words binary"), "chunks", "zstd")
     blocks = 1 + (chunks.agg(F.sum("n_tokens")).first()[0] or 0) // BLOCK_TOKENS
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,7 +160,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     asked = chunks.mapInPandas(ask, "chunk bigint, kind string, block bigint, hashes binary, counts binary")
     answers = staged(asked.groupBy("kind", "block").applyInPandas(
-        _add_up, "chunk bigint, kind string, block bigint, answers binary, summary array<bigint>"), "counts")
+        _add_up, "chunk bigint, kind string, block bigint, answers binary, summary array<bigint>"), "counts", "zstd")
     size = MAX_DISCOUNTED + 3
     sums = {r[0]: list(r[1:]) for r in answers.where("summary is not null").groupBy("kind").agg(
         *(F.sum(F.col("summary")[i]) for i in range(size))).collect()}
@@ -194,8 +196,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                          for v in (share, p[chunk.after]))
         contexts = np.flatnonzero(kept)
         unseen = pairs[chunk.pair] == 0
-        missed, times = np.unique(chunk.doc[unseen] << 32 | chunk.before[chunk.pair[unseen]],
-                                  return_counts=True)
+        missed, times = np.unique(
+            chunk.doc[unseen].astype(np.int64) << 32 | chunk.before[chunk.pair[unseen]], return_counts=True)
         hashes = chunk.words.view(np.int64)
         return pd.DataFrame({
             "row": [(row.chunk << 22) + np.arange(n)], "doc_id": [row.doc_ids], "held_out": [row.held_out],
@@ -209,7 +211,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         rate, f"row array<bigint>, doc_id array<{id_type}>, held_out array<boolean>, n_tokens array<bigint>, "
               "n_known array<bigint>, base_score array<double>, log_p array<double>, context array<bigint>, "
               "kept array<double>, covered array<double>, missed_row array<bigint>, "
-              "missed_context array<bigint>, times array<bigint>"), "rated")
+              "missed_context array<bigint>, times array<bigint>"), "rated", "zstd")
 
     def rows(*columns: str) -> DataFrame:
         return rated.select(F.inline(F.arrays_zip(*columns)))

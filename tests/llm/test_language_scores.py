@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +65,27 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, chunk, block):
 
 def test_no_texts_have_no_scores(spark):
     assert katz.score(spark.createDataFrame([], "doc_id int, text string"), F.lit(False)).collect() == []
+
+
+def test_a_full_chunk_and_a_full_block_need_little_memory():
+    pick = np.random.default_rng(1)
+
+    def peak(work) -> float:
+        tracemalloc.start()
+        try:
+            work()
+            return tracemalloc.get_traced_memory()[1] / 1e6
+        finally:
+            tracemalloc.stop()
+
+    n = katz.CHUNK_TOKENS
+    tokens = pick.integers(2, n // 4, n, dtype=np.int32)
+    tokens[0], tokens[-1] = katz.START, katz.END
+    row = SimpleNamespace(tokens=tokens.tobytes(), held_out=[False],
+                          words=pick.integers(0, 1 << 63, n // 4, dtype=np.uint64).tobytes())
+    assert peak(lambda: list(katz.Chunk(row).questions())) < 120
+    part = katz.BLOCK_TOKENS // 8
+    block = pd.DataFrame([(i, "pair", 0, pick.integers(0, 1 << 63, part, dtype=np.uint64).tobytes(),
+                           np.ones(part, np.int64).tobytes()) for i in range(8)],
+                         columns=["chunk", "kind", "block", "hashes", "counts"])
+    assert peak(lambda: katz._add_up(block)) < 200
