@@ -71,3 +71,8 @@ def test_panel_reduces_monthly_rows_before_a_skew_free_shuffle(spark, sf0001):
     for below in windows:
         spread = re.search(r"Exchange hashpartitioning\(loan_sequence_number#\d+, (date|_groupingexpression)#", below)
         assert spread and spread.start() < below.index("partial_max"), below
+
+
+def test_equal_ranks_need_no_hash_in_the_shuffle(spark, sf0001):
+    # Rows with the same status, balance and age are copies here.
+    assert "xxhash64" not in _plan(queries.loan_month_weights(spark, sf0001))
