@@ -76,3 +76,18 @@ def test_panel_reduces_monthly_rows_before_a_skew_free_shuffle(spark, sf0001):
 def test_equal_ranks_need_no_hash_in_the_shuffle(spark, sf0001):
     # Rows with the same status, balance and age are copies here.
     assert "xxhash64" not in _plan(queries.loan_month_weights(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["delinquency_transitions"])
+def test_month_reports_shuffle_only_their_columns(spark, sf0001, name, monkeypatch):
+    from loanscope.plans import histories, outlook
+
+    widths = []
+    for module in (histories, outlook):
+        def reduced(*args, _keep=module.keep_one_row_per_month, **options):
+            months = _keep(*args, **options)
+            widths.append(len(months.columns))
+            return months
+        monkeypatch.setattr(module, "keep_one_row_per_month", reduced)
+    getattr(queries, name)(spark, sf0001)
+    assert len(widths) == 2 and max(widths) <= 7
