@@ -78,7 +78,7 @@ def test_equal_ranks_need_no_hash_in_the_shuffle(spark, sf0001):
     assert "xxhash64" not in _plan(queries.loan_month_weights(spark, sf0001))
 
 
-@pytest.mark.parametrize("name", ["delinquency_transitions"])
+@pytest.mark.parametrize("name", ["delinquency_transitions", "default_and_payoff_curves"])
 def test_month_reports_shuffle_only_their_columns(spark, sf0001, name, monkeypatch):
     from loanscope.plans import histories, outlook
 
