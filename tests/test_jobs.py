@@ -65,6 +65,18 @@ def test_streams_equal_batch_results_whatever_the_order(spark, sf0001):
         _sorted(queries.loan_month_weights(spark, sf0001))
 
 
+def test_reading_the_panel_keeps_newest_rows_without_a_shuffle_of_all(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="loanscope-stream-")
+    rows = queries.loan_month_weights(spark, sf0001).limit(50).localCheckpoint()
+    again = rows.where(F.col("loan_sequence_number") == rows.first()["loan_sequence_number"]).withColumn(
+        "loan_age", F.lit(-1))
+    for epoch, part in enumerate((rows, again)):
+        part.withColumn("epoch", F.lit(epoch)).write.mode("append").partitionBy("epoch").parquet(f"{out}/panel")
+    panel = streams.read_panel(spark, out)
+    assert panel.count() == 50 and panel.where("loan_age = -1").count() == again.count()
+    assert "hashpartitioning" not in panel._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", ["build_house_price_index_files", "refresh_analysis_tables"])
 def test_whole_jobs_rerun_to_the_same_result(spark, sf0001, name):
     job = getattr(queries, name)
