@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from loanscope.sources import storage
 from loanscope.sources.schemas import FACT_TABLES
 
 KEYS = "agency_id int, batch string"
+# Every batch has a file in every bucket, so small stores need few buckets.
+BUCKET_MONTHS = 1_000_000
 
 
 class Part(NamedTuple):
@@ -45,17 +48,21 @@ def quoted(text: str) -> str:
 
 
 class LoanStore:
-    """The stored tables under ``path``. ``buckets`` counts only for the first load.
+    """The stored tables under ``path``. ``buckets`` and ``months`` count only for the first load.
 
-    By default there are as many buckets as shuffle partitions.
+    By default there is a bucket for each million of the ``months`` to be stored, but
+    no more buckets than shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None,
+                 months: Callable[[], int] | None = None):
         self.spark, self.path = spark, path.rstrip("/")
         known = {p.buckets for p in self.parts()}
         if len(known) > 1:
             raise ValueError(f"batches under {path} have different numbers of buckets: {sorted(known)}")
         self.buckets = next(iter(known), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        if months and not (known or buckets):
+            self.buckets = min(self.buckets, 1 + months() // BUCKET_MONTHS)
 
     def parts(self) -> list[Part]:
         """All batches with rows, from the present manifests."""

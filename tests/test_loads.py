@@ -130,3 +130,9 @@ def test_lookup_changes_by_hand(spark):
     line = [("msa_county_mapping.csv", 2, '1,,3,"Some, ""old"" metro",m,,c,County,State,4,5,Central,SS')]
     county = lookups.parse_file(spark.createDataFrame(line, delivered.schema), line[0][0]).first()
     assert (county.cbsa_name, county.msad_code, county.county_fips) == ('Some, "old" metro', None, 5)
+
+
+def test_small_stores_have_few_buckets(spark, tmp_path):
+    assert LoanStore(spark, str(tmp_path), months=lambda: 10).buckets == 1
+    assert LoanStore(spark, str(tmp_path), months=lambda: 10**12).buckets == int(
+        spark.conf.get("spark.sql.shuffle.partitions"))
