@@ -55,6 +55,12 @@ def test_lookups_are_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("name, lookups", [("underwater_balance_by_state", 1)])
+def test_only_lookups_are_broadcast_before_sizes_are_measured(spark, sf0001, name, lookups):
+    # Monthly rows are small in their compressed files, but not in memory.
+    assert _plan(getattr(queries, name)(spark, sf0001)).count("BroadcastExchange") == lookups
+
+
 def test_panel_reduces_monthly_rows_before_a_skew_free_shuffle(spark, sf0001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
