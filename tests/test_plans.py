@@ -55,7 +55,7 @@ def test_lookups_are_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in plan
 
 
-@pytest.mark.parametrize("name, lookups", [("underwater_balance_by_state", 1)])
+@pytest.mark.parametrize("name, lookups", [("underwater_balance_by_state", 1), ("vintage_loss_severity", 0)])
 def test_only_lookups_are_broadcast_before_sizes_are_measured(spark, sf0001, name, lookups):
     # Monthly rows are small in their compressed files, but not in memory.
     assert _plan(getattr(queries, name)(spark, sf0001)).count("BroadcastExchange") == lookups
