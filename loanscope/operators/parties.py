@@ -117,8 +117,9 @@ def loan_ids(fannie_acq: DataFrame, freddie_orig: DataFrame) -> DataFrame:
     return with_checked_loan_id(loans.where(F.col(LOAN).isNotNull()))
 
 
-def loan_id_column() -> F.Column:
-    return F.xxhash64(F.col("agency_id"), F.col(LOAN))
+def loan_id_column(agency: int | None = None) -> F.Column:
+    """The loan's id, from its loan number and ``agency`` (by default the column agency_id)."""
+    return F.xxhash64(F.col("agency_id") if agency is None else F.lit(agency), F.col(LOAN))
 
 
 def with_checked_loan_id(loans: DataFrame) -> DataFrame:

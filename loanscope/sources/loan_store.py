@@ -72,15 +72,17 @@ class LoanStore:
     def _manifest(self, agency: int) -> str:
         return f"{self.path}/manifest/agency={agency}"
 
-    def write(self, rows: DataFrame, table: str) -> str:
+    def write(self, rows: DataFrame, table: str, in_buckets: bool = False) -> str:
         """Store rows for a later ``commit``; returns their folder.
 
-        ``rows`` need the table's columns, ``agency_id`` and ``batch``.
+        ``rows`` need the table's columns, ``agency_id`` and ``batch``. They are shuffled by
+        loan id, unless they are ``in_buckets`` partitions by it already.
         """
         folder, name = f"{self.path}/{table}/{uuid.uuid4().hex}", f"writing_{uuid.uuid4().hex}"
         typed = rows.select(*(F.col(c).cast(kind).alias(c) for c, kind in (
             column.split() for column in f"{FACT_TABLES[table]}, {KEYS}".split(", "))))
-        (typed.repartition(self.buckets, "loan_id").write.format("parquet").option("path", folder)
+        dealt = typed if in_buckets else typed.repartition(self.buckets, "loan_id")
+        (dealt.write.format("parquet").option("path", folder)
          .partitionBy("agency_id", "batch").bucketBy(self.buckets, "loan_id").sortBy("loan_id")
          .saveAsTable(name))  # Spark writes buckets for named tables only
         self.spark.sql(f"DROP TABLE {name}")  # the files stay

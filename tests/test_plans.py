@@ -15,6 +15,10 @@ import re
 import pytest
 
 from loanscope import queries
+from loanscope.functions.columns import FREDDIE
+from loanscope.plans import jobs
+from loanscope.sources.loan_store import LoanStore
+from loanscope.sources.raw import RawTables
 
 
 def _plan(df) -> str:
@@ -50,6 +54,17 @@ def test_history_summary_aggregates_before_its_shuffle(spark, sf0001):
     assert "HashAggregate" in plan and "partial_max" in plan and "SortAggregate" not in plan
 
 
+def test_loads_leave_months_in_the_buckets_of_the_store(spark, sf0001, tmp_path, monkeypatch):
+    dealt = {}
+
+    def write(store, rows, table, in_buckets=False, _write=LoanStore.write):
+        dealt[table] = in_buckets and rows.rdd.getNumPartitions() == store.buckets
+        return _write(store, rows, table, in_buckets)
+    monkeypatch.setattr(LoanStore, "write", write)
+    jobs.load_agency(RawTables(spark, sf0001), str(tmp_path), FREDDIE)
+    assert dealt["monthly_observations"]
+
+
 def test_lookups_are_broadcast(spark, sf0001):
     plan = _plan(queries.hpi_at_origination(spark, sf0001))
     assert "BroadcastHashJoin" in plan
