@@ -17,6 +17,7 @@ import pytest
 from loanscope import queries
 from loanscope.functions.columns import FREDDIE
 from loanscope.plans import jobs
+from loanscope.sources import quality
 from loanscope.sources.loan_store import LoanStore
 from loanscope.sources.raw import RawTables
 
@@ -54,6 +55,14 @@ def test_history_summary_aggregates_before_its_shuffle(spark, sf0001):
     assert "HashAggregate" in plan and "partial_max" in plan and "SortAggregate" not in plan
 
 
+def test_rules_are_named_for_broken_rows_only(spark, sf0001):
+    raw = RawTables(spark, sf0001)
+    _, months = quality.offending_rows(raw.freddie_origination, raw.freddie_performance,
+                                       quality.freddie_period_is_valid())
+    filters = [line for line in _plan(months).splitlines() if "Filter " in line]
+    assert filters and not any("array(" in line for line in filters), filters
+
+
 def test_loads_leave_months_in_the_buckets_of_the_store(spark, sf0001, tmp_path, monkeypatch):
     dealt = {}
 
