@@ -75,7 +75,7 @@ def store_lookups(raw: RawTables, out_dir: str) -> RawTables:
 
     for name, table in PLAIN_LOOKUPS.items():
         setattr(stored, table, store(name, getattr(raw, table)))
-    index = jobs.IndexTables(raw.house_price_quarters)
+    index = stored.index = jobs.index_tables(raw)
     store("hpi_indexes", index.catalog)
     store("hpi_values", index.monthly)
     store("agencies", spark.createDataFrame(list(AGENCY_NAMES.items()), "id int, name string"))
@@ -157,7 +157,7 @@ def apply_revised_lookups(raw: RawTables, out_dir: str, **report_options) -> Dat
     loans = spark.table(f"{open_database(spark, out_dir)}.loans")
     for source, mark in ((None, "_stored"), (raw, "_given"), (revised, "")):
         if source is not None:
-            index = jobs.IndexTables(source.house_price_quarters)
+            index = jobs.index_tables(source)
             loans = enrich.enrich_loans(loans, index.catalog, index.state_ids, index.monthly, source.market_rates)
         if mark:
             loans = loans.withColumnsRenamed({c: c + mark for c in LOOKED_UP})

@@ -16,7 +16,7 @@ import pytest
 
 from loanscope import queries
 from loanscope.functions.columns import FREDDIE
-from loanscope.plans import jobs
+from loanscope.plans import database, jobs
 from loanscope.sources import quality
 from loanscope.sources.loan_store import LoanStore
 from loanscope.sources.raw import RawTables
@@ -74,6 +74,12 @@ def test_loads_leave_months_in_the_buckets_of_the_store(spark, sf0001, tmp_path,
     assert dealt["monthly_observations"]
 
 
+def test_jobs_on_the_same_tables_share_index_lookups(spark, sf0001, tmp_path):
+    raw = RawTables(spark, sf0001)
+    stored = database.store_lookups(raw, str(tmp_path))
+    assert jobs.index_tables(stored) is jobs.index_tables(raw)
+
+
 def test_lookups_are_broadcast(spark, sf0001):
     plan = _plan(queries.hpi_at_origination(spark, sf0001))
     assert "BroadcastHashJoin" in plan
