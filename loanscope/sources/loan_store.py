@@ -24,8 +24,10 @@ from loanscope.sources import storage
 from loanscope.sources.schemas import FACT_TABLES
 
 KEYS = "agency_id int, batch string"
-# Every batch has a file in every bucket, so small stores need few buckets.
+# Every batch has a file in every bucket, and files cost time. Small stores need few buckets,
+# and large ones, once all cores have work, no more than keep a task's months in memory.
 BUCKET_MONTHS = 1_000_000
+FULL_BUCKET_MONTHS = 4_000_000
 
 
 class Part(NamedTuple):
@@ -50,8 +52,9 @@ def quoted(text: str) -> str:
 class LoanStore:
     """The stored tables under ``path``. ``buckets`` and ``months`` count only for the first load.
 
-    By default there is a bucket for each million of the ``months`` to be stored, but
-    no more buckets than shuffle partitions.
+    By default there is a bucket for each million of the ``months`` to be stored, up to one
+    per core; beyond that, each core gets another bucket once they hold four million
+    each. There are never more buckets than shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None,
@@ -62,7 +65,9 @@ class LoanStore:
             raise ValueError(f"batches under {path} have different numbers of buckets: {sorted(known)}")
         self.buckets = next(iter(known), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
         if months and not (known or buckets):
-            self.buckets = min(self.buckets, 1 + months() // BUCKET_MONTHS)
+            count, cores = months(), spark.sparkContext.defaultParallelism
+            self.buckets = min(self.buckets, 1 + count // BUCKET_MONTHS,
+                               cores * (1 + count // (cores * FULL_BUCKET_MONTHS)))
 
     def parts(self) -> list[Part]:
         """All batches with rows, from the present manifests."""

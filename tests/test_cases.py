@@ -361,3 +361,28 @@ def test_hot_loan_with_many_copies_keeps_one_row_per_month(spark):
     got = sorted(loan_plans.fannie_monthly_panel(acq, perf).collect(), key=lambda r: r["date"])
     assert len(got) == 12 and all(r["dq_status"] == 3 for r in got)
     assert [r["previous_dq_status"] for r in got] == [None] + [3] * 11
+
+
+def test_small_loans_keep_the_same_months_with_one_shuffle(spark):
+    rows = spark.createDataFrame(
+        [(loan, date and dt.date(2010, date, 1), upb, status, age, flag)
+         for loan in ("A", "B")
+         for date, upb, status, age, flag in [
+             (1, 9.0, 0, 1, "N"), (1, 9.0, 0, 1, "N"), (1, 9.0, 0, 1, None),
+             (2, 8.0, None, 2, "N"), (2, 7.0, 1, 2, "N"),
+             (4, None, 1, 4, "Y"), (4, 5.0, 1, None, "Y"), (None, 1.0, 0, 9, "N"), (None, 2.0, 0, 9, "N")]],
+        "loan_sequence_number string, date date, current_upb double, dq_status int, loan_age int, flag string")
+    usual, once = (history.keep_one_row_per_month(rows, partitions=3, small_loans=small) for small in (False, True))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (usual, once)]
+    assert [plan.count("Exchange ") for plan in plans] == [2, 1]
+    assert sorted(map(str, once.collect())) == sorted(map(str, usual.collect()))
+    assert once.count() == 8
+
+
+def test_original_servicer_is_that_of_a_missing_month_first(spark):
+    rows = spark.createDataFrame(
+        [("A", dt.date(2010, 1, 1), "X"), ("A", None, "Z"), ("A", None, "Y"), ("A", dt.date(2009, 1, 1), "Y"),
+         ("B", dt.date(2010, 2, 1), "X"), ("B", dt.date(2010, 1, 1), "Z"), ("B", dt.date(2009, 1, 1), "")],
+        "loan_sequence_number string, reporting_period date, servicer_name string")
+    found = history.original_servicer(rows)
+    assert {tuple(r) for r in found.collect()} == {("A", "Y"), ("B", "Z")}

@@ -136,3 +136,12 @@ def test_small_stores_have_few_buckets(spark, tmp_path):
     assert LoanStore(spark, str(tmp_path), months=lambda: 10).buckets == 1
     assert LoanStore(spark, str(tmp_path), months=lambda: 10**12).buckets == int(
         spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_large_stores_have_few_files_for_each_batch(spark, tmp_path):
+    cores, partitions = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        assert LoanStore(spark, str(tmp_path), months=lambda: cores * 10_000_000).buckets == 3 * cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)

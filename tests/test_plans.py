@@ -74,6 +74,23 @@ def test_loads_leave_months_in_the_buckets_of_the_store(spark, sf0001, tmp_path,
     assert dealt["monthly_observations"]
 
 
+@pytest.mark.parametrize("small_loan_rows, shuffles", [(jobs.SMALL_LOAN_ROWS, 1), (1, 2)])
+def test_loads_shuffle_months_once_unless_a_loan_is_large(spark, sf0001, tmp_path, monkeypatch,
+                                                          small_loan_rows, shuffles):
+    plans = {}
+
+    def write(store, rows, table, in_buckets=False, _write=LoanStore.write):
+        plans[table] = _plan(rows)
+        return _write(store, rows, table, in_buckets)
+    monkeypatch.setattr(LoanStore, "write", write)
+    monkeypatch.setattr(jobs, "SMALL_LOAN_ROWS", small_loan_rows)
+    jobs.load_agency(RawTables(spark, sf0001), str(tmp_path), FREDDIE)
+    months = plans["monthly_observations"].split("Window [")[-1]
+    months = months[:months.index("Scan parquet")]
+    assert months.count("Exchange ") == shuffles, months
+    assert ("partial_max" in months) == (shuffles == 2)  # copies collapse before they are shuffled
+
+
 def test_jobs_on_the_same_tables_share_index_lookups(spark, sf0001, tmp_path):
     raw = RawTables(spark, sf0001)
     stored = database.store_lookups(raw, str(tmp_path))
